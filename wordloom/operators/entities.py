@@ -58,7 +58,8 @@ def anonymize_names(docs: DataFrame, stop_words: DataFrame, person_names: DataFr
 
 def find_names(docs: DataFrame, person_names: DataFrame) -> DataFrame:
     """``(doc_id, pos, token)``: white-space tokens found exactly in the name list."""
-    tokens = docs.select("doc_id", F.posexplode(tx.white_space_tokens("text")).alias("pos", "token"))
+    tokens = (docs.select("doc_id", F.posexplode_outer(tx.white_space_tokens("text")).alias("pos", "token"))
+              .where(F.col("pos").isNotNull()))
     names = bounded_broadcast(person_names.select(F.col("name").alias("token")).distinct())
     return (tokens.join(names, "token", "left_semi")
             .select("doc_id", F.col("pos").cast("int").alias("pos"), "token"))
@@ -89,11 +90,12 @@ def tag_entities(docs: DataFrame, entity_phrases: DataFrame) -> DataFrame:
     phrases = phrase_table(entity_phrases)
     max_n = phrases.agg(F.max("n_words")).first()[0] or 0
     arrays = docs.select("doc_id", tx.cased_words("text").alias("_toks"))
-    tokens = arrays.select("doc_id", F.posexplode("_toks").alias("pos", "term")) \
-        .select("doc_id", F.col("pos").cast("int").alias("pos"), "term")
+    tokens = arrays.select("doc_id", F.posexplode_outer("_toks").alias("pos", "term")) \
+        .where(F.col("pos").isNotNull()).select("doc_id", F.col("pos").cast("int").alias("pos"), "term")
     if max_n == 0:
         return tokens.withColumn("entity", F.lit("O"))
-    grams = arrays.select("doc_id", F.explode(_ngrams(F.col("_toks"), max_n)).alias("g"))
+    grams = (arrays.select("doc_id", F.explode_outer(_ngrams(F.col("_toks"), max_n)).alias("g"))
+             .where(F.col("g").isNotNull()))
     matches = grams.join(bounded_broadcast(phrases), F.col("g.text") == F.col("phrase")) \
         .select("doc_id", F.struct(F.col("g.pos").alias("pos"), (-F.col("g.n")).alias("neg_n"),
                                    F.col("g.n").alias("n"), "entity").alias("m"))

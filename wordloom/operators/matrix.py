@@ -57,8 +57,8 @@ def clean_corpus(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
 def document_term_matrix(docs: DataFrame, stop_words: DataFrame, min_chars: int = 3) -> DataFrame:
     """``(doc_id, term, n)``: white-space pieces of the cleaned text of ``min_chars`` or more."""
     cleaned = clean_corpus(docs, stop_words)
-    terms = cleaned.select("doc_id", F.explode(tx.white_space_tokens("clean_text")).alias("term"))
-    return (terms.where(F.length("term") >= min_chars)
+    terms = cleaned.select("doc_id", F.explode_outer(tx.white_space_tokens("clean_text")).alias("term"))
+    return (terms.where(F.col("term").isNotNull() & (F.length("term") >= min_chars))
             .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -1,7 +1,8 @@
 """Stems and lemmas of corpus words.
 
-Each distinct word is resolved once (a partial aggregate gives the vocabulary),
-and the result is joined back to the token stream on the word. The join key is
+Each distinct word is resolved once (a partial aggregate gives the vocabulary;
+stems come from a per-word function run in Arrow batches), and the result is
+joined back to the token stream on the word. The join key is
 skewed like any word key; adaptive execution splits the hot partitions.
 Lemma dictionaries are lexicons and are broadcast when their size allows.
 """
@@ -14,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions import text as tx
-from wordloom.functions.porter import stem_words
+from wordloom.functions.porter import stem_column
 from wordloom.operators.tokens import ordered_words, remove_stop_words, tokenize
 from wordloom.sources.lexicons import bounded_broadcast
 
 
 def stem_tokens(tokens: DataFrame) -> DataFrame:
     """Add ``stem``: the Porter stem of ``word``, computed once per distinct word."""
-    vocab = stem_words(tokens.select("word").distinct())
+    vocab = tokens.select("word").distinct().withColumn("stem", stem_column("word"))
     return tokens.join(vocab, "word").select(*tokens.columns, "stem")
 
 

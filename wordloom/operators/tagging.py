@@ -39,7 +39,7 @@ def segment_sentences(docs: DataFrame) -> DataFrame:
         F.filter(F.transform(F.split(p, SENTENCE_BREAK), lambda s: tx.squish(s)), lambda s: s != ""),
         lambda s: F.struct((i + 1).alias("paragraph_id"), s.alias("sentence"))))
     flat = docs.where(~tx.is_blank("text")).select("doc_id", F.flatten(per_paragraph).alias("_s"))
-    return flat.select("doc_id", F.posexplode("_s").alias("_i", "s")).select(
+    return flat.select("doc_id", F.posexplode_outer("_s").alias("_i", "s")).where(F.col("_i").isNotNull()).select(
         "doc_id", F.col("s.paragraph_id").cast("int").alias("paragraph_id"),
         (F.col("_i") + 1).cast("int").alias("sentence_id"), F.col("s.sentence").alias("sentence"))
 
@@ -58,7 +58,8 @@ def annotate(docs: DataFrame, tag_lexicon: DataFrame, suffix_rules: DataFrame) -
 
     Tokens are words (case kept) and single non-space characters, numbered from 0.
     """
-    tokens = (docs.select("doc_id", F.posexplode(tx.tagger_tokens("text")).alias("token_id", "token"))
+    tokens = (docs.select("doc_id", F.posexplode_outer(tx.tagger_tokens("text")).alias("token_id", "token"))
+              .where(F.col("token_id").isNotNull())
               .select("doc_id", F.col("token_id").cast("int").alias("token_id"), "token",
                       F.lower("token").alias("lower_token")))
     lex = bounded_broadcast(best_tags(tag_lexicon))

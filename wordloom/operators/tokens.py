@@ -1,9 +1,12 @@
 """Word tokens, stop-word removal and n-grams.
 
 Per-document work happens on arrays inside one row; tables are exploded only to
-count or to join across documents. Stop lists are broadcast, so removing stop
-words never shuffles the token stream, and rebuilding a document afterwards is
-a group by ``doc_id`` on data that is already partitioned by it.
+count or to join across documents. Arrays are exploded with the ``_outer``
+generators and the empty rows filtered afterwards: a plain generator makes the
+optimiser add a non-empty filter that repeats the tokenising regex. Stop lists
+are broadcast, so removing stop words never shuffles the token stream, and
+rebuilding a document afterwards is a group by ``doc_id`` on data that is
+already partitioned by it.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ def word_arrays(docs: DataFrame, *keep: str) -> DataFrame:
 def tokenize(docs: DataFrame, *keep: str) -> DataFrame:
     """One row per word occurrence: ``(doc_id, pos, word, *keep)``; ``pos`` from 0."""
     return (word_arrays(docs, *keep)
-            .select("doc_id", *keep, F.posexplode("words").alias("pos", "word"))
+            .select("doc_id", *keep, F.posexplode_outer("words").alias("pos", "word"))
+            .where(F.col("pos").isNotNull())
             .select("doc_id", F.col("pos").cast("int").alias("pos"), "word", *keep))
 
 
@@ -72,7 +76,8 @@ def ngrams_stop_before(docs: DataFrame, stop_words: DataFrame,
     ``pos`` counts over the remaining words, so a pair may bridge a removed word.
     """
     arr = stopless_arrays(docs, stop_words, custom)
-    return (arr.select("doc_id", F.posexplode(tx.bigrams("kept")).alias("pos", "pair"))
+    return (arr.select("doc_id", F.posexplode_outer(tx.bigrams("kept")).alias("pos", "pair"))
+            .where(F.col("pos").isNotNull())
             .select("doc_id", F.col("pos").cast("int").alias("pos"),
                     F.concat_ws(" ", "pair.first", "pair.second").alias("ngram")))
 
@@ -80,7 +85,8 @@ def ngrams_stop_before(docs: DataFrame, stop_words: DataFrame,
 def bigram_tokens(docs: DataFrame) -> DataFrame:
     """All adjacent word pairs of each full document: ``(doc_id, pos, first, second)``."""
     return (word_arrays(docs)
-            .select("doc_id", F.posexplode(tx.bigrams("words")).alias("pos", "pair"))
+            .select("doc_id", F.posexplode_outer(tx.bigrams("words")).alias("pos", "pair"))
+            .where(F.col("pos").isNotNull())
             .select("doc_id", F.col("pos").cast("int").alias("pos"),
                     F.col("pair.first").alias("first"), F.col("pair.second").alias("second")))
 

@@ -62,8 +62,9 @@ def stream_ingest(spark: SparkSession, source_dir: str, root: str, checkpoint: s
 def hourly_word_counts(posts: DataFrame, sign: int = 1) -> DataFrame:
     """``(hour, word, n)`` of posts with created_at and text; ``sign`` scales the counts."""
     counted = posts.where(F.col("created_at").isNotNull() & F.col("text").isNotNull())
-    words = counted.select(F.date_trunc("hour", "created_at").alias("hour"),
-                           F.explode(tx.words("text")).alias("word"))
+    words = (counted.select(F.date_trunc("hour", "created_at").alias("hour"),
+                            F.explode_outer(tx.words("text")).alias("word"))
+             .where(F.col("word").isNotNull()))
     return words.groupBy("hour", "word").agg((F.count(F.lit(1)) * sign).alias("n"))
 
 
