@@ -8,7 +8,7 @@ one-task sort (see :mod:`wordloom.operators.ordering`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions import text as tx
@@ -62,20 +62,24 @@ def document_term_matrix(docs: DataFrame, stop_words: DataFrame, min_chars: int
             .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n")))
 
 
-def dtm_tf_idf(counts: DataFrame, n_docs: int) -> DataFrame:
+def dtm_tf_idf(counts: DataFrame, n_docs: int | Column) -> DataFrame:
     """``(doc_id, term, tf_idf)``: row-normalised tf times log2(N / df)."""
     return (tf_idf(counts, n_docs, term_col="term", log_base=2.0)
             .select("doc_id", "term", "tf_idf"))
 
 
-def dtm_summary(counts: DataFrame, n_docs: int) -> DataFrame:
-    """One row: documents, terms, non-zero and zero cells, sparsity and longest term."""
+def dtm_summary(counts: DataFrame, n_docs: int | Column) -> DataFrame:
+    """One row: documents, terms, non-zero and zero cells, sparsity and longest term.
+
+    ``n_docs`` is the number of matrix rows: a number or a one-value column.
+    """
+    n = (n_docs if isinstance(n_docs, Column) else F.lit(n_docs)).cast("bigint")
     agg = counts.agg(F.count_distinct("term").alias("terms"),
                      F.count_if(F.col("n") > 0).alias("non_zero"),
                      F.max(F.length("term")).alias("max_term_length"))
-    cells = F.lit(n_docs) * F.col("terms")
+    cells = n * F.col("terms")
     return agg.select(
-        F.lit(n_docs).cast("bigint").alias("documents"),
+        n.alias("documents"),
         F.col("terms").cast("bigint"),
         F.col("non_zero").cast("bigint"),
         (cells - F.col("non_zero")).cast("bigint").alias("zero"),

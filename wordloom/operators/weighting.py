@@ -13,20 +13,22 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def tf_idf(counts: DataFrame, n_docs: int, doc_col: str = "doc_id", term_col: str = "word",
-           count_col: str = "n", log_base: float = math.e) -> DataFrame:
+def tf_idf(counts: DataFrame, n_docs: int | Column, doc_col: str = "doc_id",
+           term_col: str = "word", count_col: str = "n", log_base: float = math.e) -> DataFrame:
     """Add ``tf``, ``idf`` and ``tf_idf`` to ``(doc, term, n)`` counts.
 
     ``tf = n / total n of the document``, ``idf = log(n_docs / df)`` in ``log_base``,
-    where ``df`` is the number of documents containing the term.
+    where ``df`` is the number of documents containing the term. ``n_docs`` is a
+    number or a one-value column such as a scalar subquery.
     """
     df_terms = counts.groupBy(term_col).agg(F.count(F.lit(1)).alias("_df"))
     doc_total = F.sum(count_col).over(Window.partitionBy(doc_col))
-    idf = F.log(F.lit(float(n_docs)) / F.col("_df"))
+    n = n_docs if isinstance(n_docs, Column) else F.lit(n_docs)
+    idf = F.log(n.cast("double") / F.col("_df"))
     if log_base != math.e:
         idf = idf / F.lit(math.log(log_base))
     return (counts.withColumn("tf", F.col(count_col) / doc_total)
@@ -39,8 +41,8 @@ def tf_idf(counts: DataFrame, n_docs: int, doc_col: str = "doc_id", term_col: st
 def keyword_scores(bag: DataFrame) -> DataFrame:
     """``(doc_id, word, n, tf, idf, tf_idf)`` with natural-log IDF.
 
-    ``N`` is the number of documents with at least one word, a one-number
-    aggregate computed before the scoring plan is built.
+    ``N`` is the number of documents with at least one word, a scalar subquery
+    that Spark runs once inside the same query.
     """
-    n_docs = bag.select("doc_id").distinct().count()
+    n_docs = bag.select(F.count_distinct("doc_id")).scalar()
     return tf_idf(bag, n_docs).select("doc_id", "word", "n", "tf", "idf", "tf_idf")
