@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
+from wordloom.plans import analysis_queries as aq
 from tests.porter_rules import stem_words as stem_words_by_rules
 from wordloom.functions.porter import stem
 from wordloom.operators import entities as en
@@ -197,3 +198,12 @@ def test_segment_sentences(spark):
            for r in tg.segment_sentences(docs).orderBy("sentence_id").collect()]
     assert out == [(1, 1, "First one."), (1, 2, "Second!!"), (1, 3, "third?"),
                    (2, 4, "New para e.g."), (2, 5, "here"), (3, 6, "last")]
+
+
+def test_stem_tokens_query_matches_brute_force_on_odd_posts(spark):
+    d = tables_dir("odd")
+    got = {(r["doc_id"], r["pos"]): (r["word"], r["stem"]) for r in aq.stem_tokens(spark, d).collect()}
+    stops = {r["word"] for r in spark.read.parquet(os.path.join(d, "stop_words.parquet")).collect()}
+    toks = tk.tokenize(corpus_docs(spark, d)).collect()
+    expected = {(r["doc_id"], r["pos"]): (r["word"], stem(r["word"])) for r in toks if r["word"] not in stops}
+    assert got == expected and len(got) > 1000

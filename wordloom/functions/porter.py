@@ -12,8 +12,10 @@ left unchanged.
 from __future__ import annotations
 
 import re
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,6 +144,11 @@ def stem(word: str) -> str:
     return w
 
 
+# Ship this module's code with the function, so Python workers need no installed
+# copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.StringType())
 def _stem_batch(words: pd.Series) -> pd.Series:
     return words.map(stem)
