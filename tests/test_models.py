@@ -82,6 +82,39 @@ def test_nearest_words_match_brute_force(spark):
         assert [w for _, w in sorted(got[q])] == [f"w{i:03d}" for i in order]
 
 
+def test_blocked_neighbour_search_matches_brute_force(spark, monkeypatch):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    mat = rng.integers(-3, 4, size=(400, 50)).astype(float)
+    mat[11] = mat[4]
+    mat[12] = 2 * mat[4]
+    mat[20] = 0.0
+    words = [f"v{i:03d}" for i in range(400)]
+    rows = [(words[i], [float(x) for x in mat[i]]) for i in range(400)]
+    vectors = spark.createDataFrame(rows, "word string, vector array<double>").repartition(6)
+    wanted = [words[i] for i in range(0, 400, 9)] + ["v020", "unknown", "v004"]
+    queries = spark.createDataFrame([(w,) for w in wanted], "word string")
+    monkeypatch.setattr(em, "QUERY_BLOCK_WORDS", 7)
+    blocked = em.nearest_words(vectors, queries, 10, max_shipped_queries=3)
+    shipped = em.nearest_words(vectors, queries, 10)
+    assert sorted(blocked.collect()) == sorted(shipped.collect())
+    got = {}
+    for r in blocked.collect():
+        got.setdefault(r["query"], []).append((r["rank"], r["word"], r["similarity"]))
+    norms = np.linalg.norm(mat, axis=1)
+    expected_queries = {w for w in wanted if w in words and norms[int(w[1:])] > 0}
+    assert set(got) == expected_queries
+    for q in expected_queries:
+        v = mat[int(q[1:])]
+        sims = {words[i]: float(mat[i] @ v / (norms[i] * np.linalg.norm(v)))
+                for i in range(400) if norms[i] > 0}
+        order = sorted(sims, key=lambda w: (-round(sims[w], 12), w))[:10]
+        ranked = sorted(got[q])
+        assert [w for _, w, _ in ranked] == order
+        assert [r for r, _, _ in ranked] == list(range(1, 11))
+        assert all(abs(s - sims[w]) < 1e-12 for _, w, s in ranked)
+
+
 def test_topic_model_laws_and_planted_topics(spark):
     import random
     rng = random.Random(11)

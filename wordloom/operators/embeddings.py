@@ -4,11 +4,12 @@ The vector file is read as lines and split with built-in expressions. Repeated
 words keep their first valid line through a ``min_by`` aggregate (partial per
 task, so a word repeated a million times never lands whole in one task).
 
-Nearest-neighbour search is exact. The query vectors (a small, size-checked set)
-are shipped to every task; each task scores its slice of the vocabulary with
-one matrix product and keeps only its local top ``k`` per query, and one small
-aggregate by query merges those candidates. No (query, word) pair table is
-ever built.
+Nearest-neighbour search is exact. A size-checked query set is shipped to
+every task, which scores its slice of the vocabulary with matrix products; a
+larger query set is split into blocks that meet the vocabulary's blocks in a
+cogroup. Either way each task keeps only its local top ``k`` per query, one
+small ranking by query merges those candidates, and no (query, word) pair table
+is ever built.
 """
 
 from __future__ import annotations
@@ -22,9 +23,6 @@ from pyspark.sql import types as T
 # A decimal number field of the vector file.
 NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
-# Largest query set shipped to every task for the neighbour search.
-MAX_QUERY_WORDS = 100_000
-
 
 def parse_vector_lines(lines: DataFrame, dims: int = 50, order_col: str = "line_no",
                        line_col: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -93,50 +91,134 @@ _CANDIDATES = T.StructType([
     T.StructField("similarity", T.DoubleType()),
 ])
 
+# Largest query set whose vectors are shipped to every task. A larger set is
+# searched block by block, so no query set is ever too large.
+MAX_SHIPPED_QUERIES = 20_000
+# Query words per block, and at most this many vocabulary words per block, in the
+# blocked search.
+QUERY_BLOCK_WORDS = 5_000
+VOCAB_BLOCK_WORDS = 200_000
+# Queries scored at once inside a task, which bounds the similarity matrix held.
+SCORE_CHUNK = 256
+
+
+def _top_k_indices(sims: np.ndarray, word_rank: np.ndarray, k: int) -> np.ndarray:
+    """Indices of the ``k`` largest ``sims``, ties to the smaller ``word_rank``.
+
+    A partition finds the k-th largest value; every value at least that large is
+    a candidate (more than ``k`` only when there are ties), and only the
+    candidates are sorted.
+    """
+    n = len(sims)
+    if n > k:
+        cand = np.nonzero(sims >= np.partition(sims, n - k)[n - k])[0]
+    else:
+        cand = np.arange(n)
+    return cand[np.lexsort((word_rank[cand], -sims[cand]))[:k]]
+
+
+def _score(words: np.ndarray, mat: np.ndarray, qwords: np.ndarray, qmat: np.ndarray,
+           k: int) -> pd.DataFrame:
+    """Top ``k`` of ``words`` by cosine to each query; zero vectors are skipped."""
+    norms = np.sqrt(np.einsum("ij,ij->i", mat, mat))
+    keep = norms > 0
+    words, mat, norms = words[keep], mat[keep], norms[keep]
+    if not len(words) or not len(qwords):
+        return pd.DataFrame({"query": [], "word": [], "similarity": []})
+    qnorms = np.sqrt(np.einsum("ij,ij->i", qmat, qmat))
+    # Python compares strings by code point, which is Spark's (UTF-8 binary) order.
+    word_rank = np.argsort(np.argsort(words, kind="stable"), kind="stable")
+    parts = []
+    for lo in range(0, len(qwords), SCORE_CHUNK):
+        hi = min(lo + SCORE_CHUNK, len(qwords))
+        sims = (mat @ qmat[lo:hi].T) / (norms[:, None] * qnorms[None, lo:hi])
+        for j in range(hi - lo):
+            idx = _top_k_indices(sims[:, j], word_rank, k)
+            parts.append(pd.DataFrame({"query": qwords[lo + j], "word": words[idx],
+                                       "similarity": sims[idx, j]}))
+    return pd.concat(parts, ignore_index=True)
+
+
+def _as_matrix(vectors: pd.Series) -> np.ndarray:
+    return np.vstack(vectors.to_numpy()).astype(np.float64)
+
+
+def _shipped_top_k(queries: list[str], qmat: np.ndarray, k: int):
+    qwords = np.array(queries, dtype=object)
 
-def _local_top_k(queries: list[str], qmat: np.ndarray, k: int):
     def run(batches):
         words_parts, vec_parts = [], []
         for pdf in batches:
             if len(pdf):
                 words_parts.append(pdf["word"].to_numpy(dtype=object))
-                vec_parts.append(np.vstack(pdf["vector"].to_numpy()).astype(np.float64))
-        if not words_parts:
-            return
-        words = np.concatenate(words_parts)
-        mat = np.vstack(vec_parts)
-        norms = np.sqrt(np.einsum("ij,ij->i", mat, mat))
-        keep = norms > 0
-        words, mat, norms = words[keep], mat[keep], norms[keep]
-        if not len(words):
-            return
-        qnorms = np.sqrt(np.einsum("ij,ij->i", qmat, qmat))
-        sims = (mat @ qmat.T) / (norms[:, None] * qnorms[None, :])
-        order_words = np.argsort(words, kind="stable")
-        for j, q in enumerate(queries):
-            s = sims[:, j]
-            idx = np.lexsort((order_words.argsort(kind="stable"), -s))[:k]
-            yield pd.DataFrame({"query": q, "word": words[idx], "similarity": s[idx]})
+                vec_parts.append(_as_matrix(pdf["vector"]))
+        if words_parts:
+            yield _score(np.concatenate(words_parts), np.vstack(vec_parts), qwords, qmat, k)
     return run
 
 
-def nearest_words(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+def _block_top_k(k: int):
+    def run(vocab: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        if not len(vocab) or not len(queries):
+            return pd.DataFrame({"query": [], "word": [], "similarity": []})
+        return _score(vocab["word"].to_numpy(dtype=object), _as_matrix(vocab["vector"]),
+                      queries["query"].to_numpy(dtype=object), _as_matrix(queries["qvector"]), k)
+    return run
+
+
+def _blocked_candidates(vectors: DataFrame, query_vectors: DataFrame, n_queries: int,
+                        k: int) -> DataFrame:
+    """Local top ``k`` per query for query sets too large to ship to every task.
+
+    Queries are hashed into blocks of about ``QUERY_BLOCK_WORDS`` and the vocabulary
+    into blocks of at most about ``VOCAB_BLOCK_WORDS``. Every vocabulary row is
+    copied once per query block and every query row once per vocabulary block, so
+    each (query block, vocabulary block) group meets in one task, which scores it
+    in chunks and emits only its top ``k`` per query. The search stays exact and
+    no (query, word) row is ever written.
+    """
+    spark = vectors.sparkSession
+    usable = vectors.where(norm(F.col("vector")) > 0)
+    n_vocab = usable.count()
+    q_blocks = max(1, -(-n_queries // QUERY_BLOCK_WORDS))
+    v_blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                   -(-n_vocab // VOCAB_BLOCK_WORDS), 1)
+    vocab = usable.select(
+        "word", "vector",
+        F.pmod(F.xxhash64("word"), F.lit(v_blocks)).alias("_vb"),
+        F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("_qb"))
+    queries = query_vectors.select(
+        F.col("word").alias("query"), F.col("vector").alias("qvector"),
+        F.pmod(F.xxhash64("word"), F.lit(q_blocks)).alias("_qb"),
+        F.explode(F.sequence(F.lit(0), F.lit(v_blocks - 1))).alias("_vb"))
+    return (vocab.groupBy("_qb", "_vb").cogroup(queries.groupBy("_qb", "_vb"))
+            .applyInPandas(_block_top_k(k), _CANDIDATES))
+
+
+def nearest_words(vectors: DataFrame, queries: DataFrame, k: int = 10,
+                  max_shipped_queries: int = MAX_SHIPPED_QUERIES) -> DataFrame:
     """``(query, rank, word, similarity)``: the ``k`` most cosine-similar words per query.
 
     Ties go to the smaller word. Words with a zero vector are never neighbours;
-    a query word without a vector, or with a zero vector, gives no rows.
+    a query word without a vector, or with a zero vector, gives no rows. Up to
+    ``max_shipped_queries`` query vectors are shipped to every task, which scores
+    its slice of the vocabulary in place; a larger query set takes the blocked
+    search. Either way each task keeps only its own top ``k`` per query, and one
+    small ranking by query merges them.
     """
-    qrows = (vectors.join(F.broadcast(queries.select("word").distinct()), "word", "left_semi")
-             .where(norm(F.col("vector")) > 0)
-             .limit(MAX_QUERY_WORDS + 1).collect())
-    if len(qrows) > MAX_QUERY_WORDS:
-        raise ValueError(f"more than {MAX_QUERY_WORDS} query words")
+    query_vectors = (vectors.join(F.broadcast(queries.select("word").distinct()), "word", "left_semi")
+                     .where(norm(F.col("vector")) > 0))
     spark = vectors.sparkSession
-    if not qrows:
+    n_queries = query_vectors.limit(max_shipped_queries + 1).count()
+    if n_queries == 0:
         return spark.createDataFrame([], "query string, rank int, word string, similarity double")
-    qwords = [r["word"] for r in qrows]
-    qmat = np.array([r["vector"] for r in qrows], dtype=np.float64)
-    candidates = vectors.mapInPandas(_local_top_k(qwords, qmat, k), _CANDIDATES)
+    if n_queries <= max_shipped_queries:
+        qrows = query_vectors.collect()
+        qmat = np.array([r["vector"] for r in qrows], dtype=np.float64)
+        candidates = vectors.mapInPandas(_shipped_top_k([r["word"] for r in qrows], qmat, k),
+                                         _CANDIDATES)
+    else:
+        candidates = _blocked_candidates(vectors, query_vectors, query_vectors.count(), k)
     w = Window.partitionBy("query").orderBy(F.col("similarity").desc(), F.col("word"))
     return (candidates.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
