@@ -38,6 +38,7 @@ QUERIES = {
     "approx_top_words": tq.approx_top_words,
     "keyword_job": jobs.keyword_job,
     "tf_idf_keywords": tq.tf_idf_keywords,
+    "bigram_tf_idf": tq.bigram_tf_idf,
     "bigram_graph_job": jobs.bigram_graph_job,
     "bigram_graph_vertices": aq.bigram_graph_vertices,
     "lemmatize_tokens": aq.lemmatize_tokens,
@@ -49,6 +50,7 @@ QUERIES = {
     "clean_corpus": mq.clean_corpus,
     "document_term_matrix": mq.document_term_matrix,
     "dtm_tf_idf": mq.dtm_tf_idf,
+    "dtm_top_terms": mq.dtm_top_terms,
     "dtm_summary": mq.dtm_summary,
     "dtm_sample": mq.dtm_sample,
     "cast_dtm": jobs.cast_dtm,
@@ -62,8 +64,10 @@ QUERIES = {
     "anonymization_job": jobs.anonymization_job,
     "find_names": aq.find_names,
     "emotion_counts": aq.emotion_counts,
+    "emotion_profile": aq.emotion_profile,
     "sentiment_job": jobs.sentiment_job,
     "daily_sentiment_trend": aq.daily_sentiment_trend,
+    "sentiment_by_language": aq.sentiment_by_language,
     "polarity_word_counts": aq.polarity_word_counts,
     "sentiment_matrix": aq.sentiment_matrix,
     "comparison_weights": aq.comparison_weights,

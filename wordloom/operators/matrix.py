@@ -68,6 +68,18 @@ def dtm_tf_idf(counts: DataFrame, n_docs: int | Column) -> DataFrame:
             .select("doc_id", "term", "tf_idf"))
 
 
+def top_terms_per_doc(weights: DataFrame, k: int = 10, value_col: str = "tf_idf") -> DataFrame:
+    """``(doc_id, term, <value_col>, rank)``: each document's ``k`` heaviest terms, ties kept.
+
+    The ranking window is per document, and a partial group limit keeps at most
+    the top ``k`` (with ties) per task before the exchange.
+    """
+    w = Window.partitionBy("doc_id").orderBy(F.col(value_col).desc())
+    return (weights.withColumn("rank", F.rank().over(w).cast("int"))
+            .where(F.col("rank") <= k)
+            .select("doc_id", "term", value_col, "rank"))
+
+
 def dtm_summary(counts: DataFrame, n_docs: int | Column) -> DataFrame:
     """One row: documents, terms, non-zero and zero cells, sparsity and longest term.
 

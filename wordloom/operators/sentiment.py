@@ -22,6 +22,28 @@ def polarity_flags(sentiment_words: DataFrame) -> DataFrame:
         F.max(F.col("sentiment") == "negative").alias("is_negative"))
 
 
+# The eight basic emotions of the emotion lexicon, one column each in a profile.
+EMOTIONS = ("anger", "anticipation", "disgust", "fear", "joy", "sadness", "surprise", "trust")
+
+
+def emotion_flags(sentiment_words: DataFrame, emotions=EMOTIONS) -> DataFrame:
+    """``(word, <emotion>...)``: one row per emotion-lexicon word with a flag per emotion."""
+    lex = sentiment_words.where((F.col("lexicon") == "emotion") & F.col("sentiment").isin(*emotions))
+    return lex.groupBy("word").agg(*[F.max(F.col("sentiment") == e).alias(e) for e in emotions])
+
+
+def emotion_profile(tokens: DataFrame, sentiment_words: DataFrame, emotions=EMOTIONS) -> DataFrame:
+    """``(doc_id, <emotion>...)``: per document, occurrences of words of every emotion.
+
+    One row per document with at least one word, zero where an emotion has no
+    word. A word of several emotions counts for each. The lexicon is reduced to
+    one flag row per word and broadcast, so the token stream never fans out.
+    """
+    flags = bounded_broadcast(emotion_flags(sentiment_words, emotions))
+    return (tokens.join(flags, "word", "left").groupBy("doc_id")
+            .agg(*[F.count_if(F.coalesce(F.col(e), F.lit(False))).alias(e) for e in emotions]))
+
+
 def emotion_counts(tokens: DataFrame, sentiment_words: DataFrame, emotion: str = "joy") -> DataFrame:
     """``(doc_id, n)``: occurrences of words carrying ``emotion``; documents with none absent."""
     lex = (sentiment_words.where((F.col("lexicon") == "emotion") & (F.col("sentiment") == emotion))
@@ -57,6 +79,21 @@ def daily_sentiment_trend(scored: DataFrame) -> DataFrame:
                  F.avg(F.col("overall_score").cast("double")).alias("mean_score")))
 
 
+def sentiment_by_language(scored: DataFrame) -> DataFrame:
+    """``(day, lang, positive, negative, neutral, mean_score)`` per day and language code.
+
+    ``scored`` holds per-post scores with ``created_at`` and ``lang``. The code is
+    trimmed and lower-cased (``EN`` and ``en`` are one language) and a missing code
+    is its own group; posts without ``created_at`` are left out.
+    """
+    return (scored.where(F.col("created_at").isNotNull())
+            .groupBy(F.to_date("created_at").alias("day"), F.lower(F.trim("lang")).alias("lang"))
+            .agg(F.count_if(F.col("overall_class") == "positive").alias("positive"),
+                 F.count_if(F.col("overall_class") == "negative").alias("negative"),
+                 F.count_if(F.col("overall_class") == "neutral").alias("neutral"),
+                 F.avg(F.col("overall_score").cast("double")).alias("mean_score")))
+
+
 def polarity_word_counts(tokens: DataFrame, stop_words: DataFrame, sentiment_words: DataFrame,
                          polarity: str = "negative") -> DataFrame:
     """``(word, n)``: occurrences of non-stop words that carry ``polarity``."""

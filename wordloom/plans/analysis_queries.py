@@ -44,6 +44,11 @@ def emotion_counts(spark: SparkSession, tables_dir: str, emotion: str = "joy") -
                              table(spark, tables_dir, "sentiment_words"), emotion)
 
 
+def emotion_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per post, occurrences of words of each of the eight emotions, in one row."""
+    return se.emotion_profile(tokenize(docs(spark, tables_dir)), table(spark, tables_dir, "sentiment_words"))
+
+
 def document_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.document_sentiment(tokenize(docs(spark, tables_dir)), table(spark, tables_dir, "sentiment_words"))
 
@@ -54,6 +59,13 @@ def daily_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.daily_sentiment_trend(scored)
 
 
+def sentiment_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily positive, negative and neutral post counts per language code."""
+    toks = tokenize(docs(spark, tables_dir, "created_at", "lang"), "created_at", "lang")
+    scored = se.document_sentiment(toks, table(spark, tables_dir, "sentiment_words"), "created_at", "lang")
+    return se.sentiment_by_language(scored)
+
+
 def polarity_word_counts(spark: SparkSession, tables_dir: str, polarity: str = "negative") -> DataFrame:
     return se.polarity_word_counts(tokenize(docs(spark, tables_dir)), table(spark, tables_dir, "stop_words"),
                                    table(spark, tables_dir, "sentiment_words"), polarity)

@@ -29,6 +29,12 @@ def dtm_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mx.dtm_tf_idf(counts, n_docs)
 
 
+def dtm_top_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each post's ``k`` heaviest terms by the log2 TF-IDF of the matrix, ties kept."""
+    counts, n_docs = _dtm(spark, tables_dir)
+    return mx.top_terms_per_doc(mx.dtm_tf_idf(counts, n_docs), k)
+
+
 def dtm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts, n_docs = _dtm(spark, tables_dir)
     return mx.dtm_summary(counts, n_docs)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wordloom.operators import frequency as fq
 from wordloom.operators import profile as pf
 from wordloom.operators import tokens as tk
-from wordloom.operators.weighting import keyword_scores
+from wordloom.operators.weighting import keyword_scores, pair_scores
 from wordloom.plans.corpus import docs, posts, table
 from wordloom.sources.lexicons import extend_stop_words as _extend_stop_words
 
@@ -110,3 +110,9 @@ def tf_idf_keywords(spark: SparkSession, tables_dir: str,
     """Scores of the chosen posts without stop words; filters apply after scoring."""
     scored = keywords(spark, tables_dir).where(F.col("doc_id") < cutoff)
     return tk.remove_stop_words(scored, table(spark, tables_dir, "stop_words"))
+
+
+def bigram_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF of each post's adjacent word pairs that hold no stop word."""
+    pairs = tk.ngrams_stop_after(docs(spark, tables_dir), table(spark, tables_dir, "stop_words"))
+    return pair_scores(pairs)
