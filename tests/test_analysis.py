@@ -191,6 +191,18 @@ def test_tagger_back_off_order(spark):
     assert all(r["s"] == pytest.approx(100.0) for r in sums)
 
 
+def test_tagger_suffix_must_be_shorter_than_token(spark):
+    docs = spark.createDataFrame([(1, "ly fly ness Sadness")], "doc_id long, text string")
+    lexicon = spark.createDataFrame([], "word string, lemma string, upos string, xpos string, "
+                                        "feats string, weight int")
+    rules = spark.createDataFrame([("ly", "ADV", "RB"), ("ness", "NOUN", "NN"), ("ness", "ADJ", "JJ"),
+                                   ("s", "NOUN", "NNS")], "suffix string, upos string, xpos string")
+    out = [(r["token"], r["upos"], r["xpos"])
+           for r in tg.annotate(docs, lexicon, rules).orderBy("token_id").collect()]
+    assert out == [("ly", "NOUN", "NN"), ("fly", "ADV", "RB"), ("ness", "NOUN", "NNS"),
+                   ("Sadness", "ADJ", "JJ")]
+
+
 def test_segment_sentences(spark):
     text = "  First one. Second!! third?\n \nNew para e.g. here\n\n\n  last  "
     docs = spark.createDataFrame([(1, text), (2, "   "), (3, None)], "doc_id long, text string")

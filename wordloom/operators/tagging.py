@@ -3,14 +3,14 @@
 The tagger is a model table, not a trained sequence model: each token takes the
 heaviest entry of the tag lexicon for its lower case, else the longest matching
 suffix rule, else a tag from its shape. Context is ignored, so accuracy is not
-that of a trained tagger. All lookups are broadcast joins against the token
-stream, and choosing the longest suffix is an aggregate by token that runs
-inside the document's partition.
+that of a trained tagger. All lookups are broadcast equi-joins against the token
+stream (the suffix rules one join per suffix length), so tagging never shuffles
+the tokens.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions import text as tx
@@ -53,6 +53,36 @@ def best_tags(tag_lexicon: DataFrame) -> DataFrame:
                        F.col("_t.upos").alias("_lex_upos"), F.col("_t.xpos").alias("_lex_xpos"))
 
 
+def _join_suffix_rules(tokens: DataFrame, suffix_rules: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """Left-join the suffix rules to the tokens that the lexicon left untagged.
+
+    One broadcast equi-join per suffix length: a token's last ``n`` characters
+    are looked up among the rules of length ``n`` (only when the token is longer
+    than ``n``). The joins run in the token stage, so the longest match needs
+    no shuffle and no aggregate over the token stream. Returns the joined table
+    and the upos and xpos of the longest matching suffix.
+    A suffix listed twice keeps its smallest (upos, xpos).
+    """
+    rules = (suffix_rules.where(F.col("suffix").isNotNull() & (F.length("suffix") > 0))
+             .groupBy("suffix").agg(F.min(F.struct("upos", "xpos")).alias("_t"))
+             .select("suffix", F.length("suffix").alias("n"), "_t.upos", "_t.xpos"))
+    rules = bounded_broadcast(rules)
+    lengths = sorted((r["n"] for r in rules.select("n").distinct().collect()), reverse=True)
+    untagged = F.col("_lex_word").isNull()
+    upos = xpos = None
+    for n in lengths:
+        side = F.broadcast(rules.where(F.col("n") == n).select(
+            F.col("suffix").alias(f"_suf{n}"), F.col("upos").alias(f"_suf{n}_upos"),
+            F.col("xpos").alias(f"_suf{n}_xpos")))
+        key = F.when(untagged & (F.length("lower_token") > n), F.substring("lower_token", -n, n))
+        tokens = tokens.join(side, key == F.col(f"_suf{n}"), "left")
+        matched = F.col(f"_suf{n}").isNotNull()
+        upos = (upos if upos is not None else F).when(matched, F.col(f"_suf{n}_upos"))
+        xpos = (xpos if xpos is not None else F).when(matched, F.col(f"_suf{n}_xpos"))
+    none = F.lit(None).cast("string")
+    return tokens, (upos if upos is not None else none), (xpos if xpos is not None else none)
+
+
 def annotate(docs: DataFrame, tag_lexicon: DataFrame, suffix_rules: DataFrame) -> DataFrame:
     """``(doc_id, token_id, token, lower_token, lemma, upos, xpos)`` for every token.
 
@@ -63,15 +93,8 @@ def annotate(docs: DataFrame, tag_lexicon: DataFrame, suffix_rules: DataFrame) -
               .select("doc_id", F.col("token_id").cast("int").alias("token_id"), "token",
                       F.lower("token").alias("lower_token")))
     lex = bounded_broadcast(best_tags(tag_lexicon))
-    with_lex = tokens.join(lex, F.col("lower_token") == F.col("_lex_word"), "left")
-    rules = bounded_broadcast(suffix_rules.select(
-        F.col("suffix").alias("_suffix"), F.col("upos").alias("_suf_upos"), F.col("xpos").alias("_suf_xpos")))
-    cond = (F.col("_lex_word").isNull() & F.endswith(F.col("lower_token"), F.col("_suffix"))
-            & (F.length("lower_token") > F.length("_suffix")))
-    with_suffix = with_lex.join(rules, cond, "left")
-    keys = ["doc_id", "token_id", "token", "lower_token", "_lex_lemma", "_lex_upos", "_lex_xpos"]
-    resolved = with_suffix.groupBy(*keys).agg(
-        F.max_by(F.struct("_suf_upos", "_suf_xpos"), F.length("_suffix")).alias("_suf"))
+    resolved = tokens.join(lex, F.col("lower_token") == F.col("_lex_word"), "left")
+    resolved, suffix_upos, suffix_xpos = _join_suffix_rules(resolved, suffix_rules)
     token = F.col("token")
     shape_upos = (F.when(~token.rlike(r"[\p{L}\p{N}]"), "PUNCT").when(token.rlike(r"^\p{N}"), "NUM")
                   .when(token.rlike(r"^\p{Lu}"), "PROPN").otherwise("NOUN"))
@@ -80,8 +103,8 @@ def annotate(docs: DataFrame, tag_lexicon: DataFrame, suffix_rules: DataFrame) -
     return resolved.select(
         "doc_id", "token_id", "token", "lower_token",
         F.coalesce("_lex_lemma", "lower_token").alias("lemma"),
-        F.coalesce("_lex_upos", "_suf._suf_upos", shape_upos).alias("upos"),
-        F.coalesce("_lex_xpos", "_suf._suf_xpos", shape_xpos).alias("xpos"))
+        F.coalesce("_lex_upos", suffix_upos, shape_upos).alias("upos"),
+        F.coalesce("_lex_xpos", suffix_xpos, shape_xpos).alias("xpos"))
 
 
 def tag_frequency(annotated: DataFrame) -> DataFrame:
