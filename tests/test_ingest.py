@@ -101,3 +101,21 @@ def test_read_corpus_csv_on_odd_posts(spark):
     expected = posts.select(F.col("post_id").alias("doc_id"),
                             F.when(F.col("text") == "", None).otherwise(F.col("text")).alias("text"))
     assert sorted(out.collect(), key=repr) == sorted(expected.collect(), key=repr)
+
+
+def test_stream_logs_one_current_row_per_delivered_post(spark, scratch):
+    src, root, ckpt = f"{scratch}/in", f"{scratch}/tables", f"{scratch}/ckpt"
+    newest = [post(7, 9, "newest"), post(8, 1, "only one")]
+    # One post delivered many times in a single batch, every row older than the
+    # stored one: the batch logs one row for it, the stored current row.
+    repeated = [post(7, h, f"draft {h}") for h in range(9)]
+    _write_files(spark, newest, src, 1)
+    sj.stream_ingest(spark, src, root, ckpt)
+    _write_files(spark, repeated, src, 1)
+    clean = sj.stream_ingest(spark, src, root, ckpt)
+    assert {(r["post_id"], r["text"]) for r in clean.collect()} == {(7, "newest"), (8, "only one")}
+    logged = spark.read.parquet(f"{root}/changes")
+    assert logged.where(F.col("batch") == 0).count() == 2
+    assert [(r["post_id"], r["text"]) for r in logged.where(F.col("batch") == 1).collect()] == [(7, "newest")]
+    again = sj.stream_ingest(spark, src, root, ckpt)
+    assert sorted(again.collect()) == sorted(clean.collect())

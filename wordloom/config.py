@@ -19,13 +19,19 @@ OUTPUT_DIR_KEY = "spark.wordloom.outputDir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 # Settings a session should carry for these jobs: adaptive execution (coalescing,
-# skew-join splitting, runtime broadcast), UTC time and an explicit broadcast limit.
+# skew-join splitting, runtime broadcast), UTC time, an explicit broadcast limit,
+# and a RocksDB state store so the streams' per-post state stays on executor disk
+# rather than in executor memory, checkpointing each batch's changes rather than
+# the whole store (both must be set before a stream first starts).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

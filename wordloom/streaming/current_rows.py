@@ -1,0 +1,29 @@
+"""Each post's current row, kept in the stream's state store.
+
+A stream of deliveries is aggregated by ``post_id`` with
+``max_by(row, ingested_at)``: a streaming aggregation whose state holds each
+post's current row. In update mode a micro-batch emits, for every post it
+delivers, the post's current row so far, so late, repeated and out-of-order
+deliveries are merged by "greatest ingested_at wins" without dropping any row
+for lateness (there is no watermark: a post may be edited at any time).
+
+The aggregation is partial before the shuffle, so a post delivered many times
+in one batch is cut to one row per task before it moves, and the state is
+stored per shuffle partition in the stream's checkpoint, so a restart resumes
+from the last committed state version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wordloom.sources.posts import POST_COLUMNS
+
+
+def current_row_updates(deliveries: DataFrame) -> DataFrame:
+    """Streaming post rows: the current row of every post a micro-batch delivers."""
+    rest = [c for c in POST_COLUMNS if c != "post_id"]
+    latest = F.max_by(F.struct(*rest), F.col("ingested_at"))
+    return (deliveries.groupBy("post_id").agg(latest.alias("_row"))
+            .select("post_id", *[F.col(f"_row.{c}").alias(c) for c in rest]))

@@ -1,20 +1,23 @@
 """Streaming jobs over posts arriving as files in a folder.
 
 Both jobs read the folder with ``readStream`` under the fixed post schema and
-handle each micro-batch in ``foreachBatch``:
-
-* the ingest merges the batch into the table of current rows (greatest
-  ``ingested_at`` wins, so late and out-of-order rows are never dropped) and
-  writes the clean and quarantine halves;
-* the hourly word count applies the change of every post whose current row the
-  batch replaced: the words of the new row are added and the words of the row it
-  replaces are taken away, so an edit corrects earlier counts and a late post
-  counts in the hour it was written.
-
-The streaming checkpoint and the versioned tables (see
-:mod:`wordloom.streaming.versioned`) make a stop and restart resume without
-loss or double counting. Each batch rewrites the current-row table; a table
-format with row-level merges would make that incremental.
+keep each post's current row in the stream's state store
+(:mod:`wordloom.streaming.current_rows`): a micro-batch emits the current row
+of every post it delivers (greatest ``ingested_at`` wins, so late and
+out-of-order rows are never dropped). ``foreachBatch`` appends those rows to a
+batch-numbered change log (:mod:`wordloom.streaming.versioned`), so the work of
+a micro-batch grows with the batch, not with the tables.
+
+When a run ends, the current tables are read from the log (latest logged row
+per post) and written once as snapshots:
+
+* the ingest writes the clean and quarantine halves of the current rows;
+* the hourly word count counts the words of the current rows by the hour they
+  were written, so an edit counts only by its latest version and a late post
+  counts in its own hour, however late.
+
+The streaming checkpoint (offsets and state) together with the idempotent
+batch folders make a stop and restart resume without loss or double counting.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from wordloom.functions import text as tx
 from wordloom.operators import ingest as ig
 from wordloom.sources.posts import POST_COLUMNS, POSTS_SCHEMA
 from wordloom.streaming import versioned as vt
+from wordloom.streaming.current_rows import current_row_updates
 
 
 def _post_stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
@@ -36,69 +40,54 @@ def _post_stream(spark: SparkSession, source_dir: str, files_per_batch: int) ->
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
+             .outputMode("update")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def ingest_batch(root: str):
-    """The ``foreachBatch`` handler of the streaming ingest writing below ``root``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = vt.read_version(spark, root, "state", vt.last_committed(spark, root, below=batch_id))
-        state = vt.write_version(ig.merge_current(prev, batch), root, "state", batch_id)
-        vt.write_version(ig.clean_posts(state), root, "clean", batch_id)
-        vt.write_version(ig.quarantined_posts(state), root, "quarantine", batch_id)
-        vt.commit(spark, root, batch_id)
+def log_batch(root: str):
+    """The ``foreachBatch`` handler that logs a micro-batch's current rows below ``root``."""
+    def handle(updates: DataFrame, batch_id: int) -> None:
+        vt.write_batch(updates.select(*POST_COLUMNS), root, "changes", batch_id)
+        vt.commit(updates.sparkSession, root, batch_id)
     return handle
 
 
+def _log_current_rows(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
+                      files_per_batch: int) -> None:
+    deliveries = _post_stream(spark, source_dir, files_per_batch)
+    _run(current_row_updates(deliveries), log_batch(root), checkpoint)
+
+
+def ingested_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current row per post (with ``reason``) from the committed change log."""
+    return ig.merge_current(None, vt.read_committed(spark, root, "changes", POSTS_SCHEMA))
+
+
 def stream_ingest(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                   files_per_batch: int = 1) -> DataFrame:
-    """Run the streaming ingest over every file now in ``source_dir``; return the clean table."""
-    _run(_post_stream(spark, source_dir, files_per_batch), ingest_batch(root), checkpoint)
-    return vt.read_latest(spark, root, "clean")
+    """Run the streaming ingest over every file now in ``source_dir``; return the clean table.
+
+    The clean and quarantine snapshots of the run are written below ``root/snapshots``.
+    """
+    _log_current_rows(spark, source_dir, root, checkpoint, files_per_batch)
+    state = ingested_state(spark, root)
+    vt.write_snapshot(ig.quarantined_posts(state), root, "quarantine")
+    return vt.write_snapshot(ig.clean_posts(state), root, "clean")
 
 
-def hourly_word_counts(posts: DataFrame, sign: int = 1) -> DataFrame:
-    """``(hour, word, n)`` of posts with created_at and text; ``sign`` scales the counts."""
+def hourly_word_counts(posts: DataFrame) -> DataFrame:
+    """``(hour, word, n)`` over posts with created_at and text (UTC hours, stop words kept)."""
     counted = posts.where(F.col("created_at").isNotNull() & F.col("text").isNotNull())
     words = (counted.select(F.date_trunc("hour", "created_at").alias("hour"),
                             F.explode_outer(tx.words("text")).alias("word"))
              .where(F.col("word").isNotNull()))
-    return words.groupBy("hour", "word").agg((F.count(F.lit(1)) * sign).alias("n"))
-
-
-def word_count_batch(root: str):
-    """The ``foreachBatch`` handler of the streaming hourly word count."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        last = vt.last_committed(spark, root, below=batch_id)
-        prev = vt.read_version(spark, root, "state", last)
-        prev_counts = vt.read_version(spark, root, "counts", last)
-        state = vt.write_version(ig.merge_current(prev, batch), root, "state", batch_id)
-        if prev is None:
-            replaced_new = state
-            replaced_old = None
-        else:
-            before = prev.select("post_id", F.col("ingested_at").alias("_prev_at"))
-            replaced_new = (state.join(before, "post_id", "left")
-                            .where(F.col("_prev_at").isNull() | (F.col("_prev_at") != F.col("ingested_at")))
-                            .select(*POST_COLUMNS))
-            replaced_old = prev.join(replaced_new.select("post_id"), "post_id", "left_semi")
-        delta = hourly_word_counts(replaced_new)
-        if replaced_old is not None:
-            delta = delta.unionByName(hourly_word_counts(replaced_old, sign=-1))
-        if prev_counts is not None:
-            delta = delta.unionByName(prev_counts)
-        counts = (delta.groupBy("hour", "word").agg(F.sum("n").cast("bigint").alias("n"))
-                  .where(F.col("n") != 0))
-        vt.write_version(counts, root, "counts", batch_id)
-        vt.commit(spark, root, batch_id)
-    return handle
+    return words.groupBy("hour", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def stream_word_counts(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                        files_per_batch: int = 1) -> DataFrame:
     """Run the streaming hourly word count over ``source_dir``; return the count table."""
-    _run(_post_stream(spark, source_dir, files_per_batch), word_count_batch(root), checkpoint)
-    return vt.read_latest(spark, root, "counts")
+    _log_current_rows(spark, source_dir, root, checkpoint, files_per_batch)
+    counts = hourly_word_counts(ingested_state(spark, root))
+    return vt.write_snapshot(counts, root, "counts")

@@ -1,16 +1,22 @@
-"""Versioned tables written by streaming micro-batches.
+"""Batch-numbered change logs written by streaming micro-batches.
 
-Each micro-batch writes every table it changes to a folder named after its batch
-id and then appends one row to a ``commits`` table. A batch reads the last
-committed version below its own id, so when a batch is replayed after a restart
-it recomputes and overwrites exactly the same version: nothing is lost and
-nothing counted twice. Readers take the highest committed version.
+Each micro-batch writes what it changed to ``<root>/<name>/batch=<id>`` and then
+appends its id to a ``commits`` table. When a batch is replayed after a restart
+it rewrites exactly the same folder, so nothing is lost and nothing counted
+twice. Readers take the committed batches only (partition pruning on ``batch``),
+so a batch caught half-written by a failure is never read.
+
+Writing costs the size of the batch, never the size of the table; the current
+table is a merge over the log, materialised as a snapshot when a run ends.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
@@ -18,40 +24,43 @@ def _commits_path(root: str) -> str:
     return f"{root}/commits"
 
 
-def table_path(root: str, name: str, version: int) -> str:
-    return f"{root}/{name}/version={version}"
-
-
-def last_committed(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """Highest committed version (optionally only versions below ``below``)."""
+def last_committed(spark: SparkSession, root: str) -> int | None:
+    """Highest committed batch id, or None before the first commit."""
     try:
         commits = spark.read.parquet(_commits_path(root))
     except AnalysisException:
         return None
-    if below is not None:
-        commits = commits.where(F.col("version") < below)
     return commits.agg(F.max("version")).first()[0]
 
 
-def read_version(spark: SparkSession, root: str, name: str, version: int | None) -> DataFrame | None:
-    if version is None:
-        return None
-    return spark.read.parquet(table_path(root, name, version))
+def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    """Write one micro-batch's rows of log ``name`` (overwriting a replayed batch)."""
+    df.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+
 
+def commit(spark: SparkSession, root: str, batch_id: int) -> None:
+    (spark.createDataFrame([(batch_id,)], "version bigint")
+     .write.mode("append").parquet(_commits_path(root)))
 
-def write_version(df: DataFrame, root: str, name: str, version: int) -> DataFrame:
-    path = table_path(root, name, version)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
 
+def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Rows of every committed batch of log ``name`` (with ``schema``; empty before any commit)."""
+    last = last_committed(spark, root)
+    if last is None:
+        return spark.createDataFrame([], schema)
+    logged = T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
+    return (spark.read.schema(logged).option("basePath", f"{root}/{name}").parquet(f"{root}/{name}")
+            .where(F.col("batch") <= last).drop("batch"))
 
-def commit(spark: SparkSession, root: str, version: int) -> None:
-    (spark.createDataFrame([(version,)], "version bigint")
-     .write.mode("append").parquet(_commits_path(root)))
 
+def write_snapshot(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` as a new snapshot ``name`` of the last committed batch and return it.
 
-def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
-    version = last_committed(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no committed version of {name} below {root}")
-    return spark.read.parquet(table_path(root, name, version))
+    Every run writes a folder of its own, so a reader of an earlier snapshot is
+    never disturbed.
+    """
+    spark = df.sparkSession
+    last = last_committed(spark, root)
+    path = f"{root}/snapshots/{name}/at={-1 if last is None else last}/run-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
