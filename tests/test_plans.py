@@ -1,4 +1,4 @@
-"""Plan shape: lexicons are broadcast, the token path stays in the JVM, filters reach the scan."""
+"""Plan shape: stop lists are filters or broadcast joins, the token path stays in the JVM, filters reach the scan."""
 
 from __future__ import annotations
 
@@ -10,7 +10,16 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_stop_list_is_the_broadcast_side(spark):
+def test_bounded_stop_list_is_a_hash_set_filter_without_join(spark):
+    for name in ("remove_stop_words", "stopless_documents"):
+        text = plan(getattr(tq, name)(spark, tables_dir("sf0.001")))
+        assert "INSET" in text and "Join" not in text
+        assert text.count("Exchange") == 1
+
+
+def test_long_stop_list_is_the_broadcast_side(spark, monkeypatch):
+    from wordloom.sources import lexicons
+    monkeypatch.setattr(lexicons, "MAX_INLINE_STOP_WORDS", 0)
     text = plan(tq.remove_stop_words(spark, tables_dir("sf0.001")))
     assert "BroadcastHashJoin" in text and "LeftAnti" in text and "BuildRight" in text
 

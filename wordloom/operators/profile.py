@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions import text as tx
-from wordloom.operators.tokens import stopless_documents
+from wordloom.operators.tokens import stopless_documents, stopless_words
+from wordloom.sources.lexicons import inline_stop_words
 
 
 def normalize_text(docs: DataFrame) -> DataFrame:
@@ -37,9 +38,10 @@ def corpus_profile(docs: DataFrame, stop_words: DataFrame,
                    custom: Iterable[str] = tx.CUSTOM_STOP_WORDS) -> DataFrame:
     """Document profile: squished and lower text, stop-word-free text and counts.
 
-    Only documents with at least one non-stop word have a row. The profile columns
-    are computed in the same stage as the squish; the stop-word-free text is a
-    local regroup, and the final join is on ``doc_id`` on both sides.
+    Only documents with at least one non-stop word have a row. With a stop list
+    of bounded size every column, ``nostop`` included, comes from one projection
+    of each document's row. A longer list goes through the token join and a
+    regroup, joined back on ``doc_id``.
     """
     base = (docs.where(F.col("text").isNotNull())
             .select("doc_id", tx.squish("text").alias("text"))
@@ -51,7 +53,12 @@ def corpus_profile(docs: DataFrame, stop_words: DataFrame,
                 tx.eos_count("text").alias("eos_count"),
                 tx.lexical_diversity(F.lower("text")).alias("lexical_diversity"),
             ))
+    columns = ["doc_id", "text", "lower_text", "nostop", "nchar", "word_count", "eos_count",
+               "lexical_diversity"]
+    inline = inline_stop_words(stop_words, custom)
+    if inline is not None:
+        kept = base.withColumn("_kept", stopless_words("text", inline)).where(F.size("_kept") > 0)
+        return kept.withColumn("nostop", F.array_join("_kept", " ")).select(*columns)
     nostop = stopless_documents(docs, stop_words, custom)
     return (nostop.join(base, "doc_id")
-            .select("doc_id", "text", "lower_text", "nostop", "nchar", "word_count",
-                    "eos_count", "lexical_diversity"))
+            .select(*columns))

@@ -3,21 +3,23 @@
 Per-document work happens on arrays inside one row; tables are exploded only to
 count or to join across documents. Arrays are exploded with the ``_outer``
 generators and the empty rows filtered afterwards: a plain generator makes the
-optimiser add a non-empty filter that repeats the tokenising regex. Stop lists
-are broadcast, so removing stop words never shuffles the token stream, and
-rebuilding a document afterwards is a group by ``doc_id`` on data that is
-already partitioned by it.
+optimiser add a non-empty filter that repeats the tokenising regex. A stop list
+of bounded size is written into the plan as a hash-set filter, so stop words
+are removed inside each document's row (arrays) or token row; a longer list is
+a broadcast anti join, or a shuffled one beyond the broadcast bound. Rebuilding
+a document after a join is a group by ``doc_id`` on data that is already
+partitioned by it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions import text as tx
-from wordloom.sources.lexicons import bounded_broadcast, stop_set
+from wordloom.sources.lexicons import bounded_broadcast, inline_stop_words, stop_set
 
 
 def word_arrays(docs: DataFrame, *keep: str) -> DataFrame:
@@ -36,6 +38,10 @@ def tokenize(docs: DataFrame, *keep: str) -> DataFrame:
 def remove_stop_words(tokens: DataFrame, stop_words: DataFrame, word_col: str = "word",
                       custom: Iterable[str] = ()) -> DataFrame:
     """Tokens whose word is not a stop word (exact match); positions are kept."""
+    inline = inline_stop_words(stop_words, custom)
+    if inline is not None:
+        word = F.col(word_col)
+        return tokens.where(word.isNull() | ~word.isin(inline))
     stops = bounded_broadcast(stop_set(stop_words, custom).withColumnRenamed("word", "_stop"))
     return tokens.join(stops, tokens[word_col] == stops["_stop"], "left_anti")
 
@@ -52,9 +58,17 @@ def ordered_words(tokens: DataFrame, word_col: str = "word", out: str = "kept",
             .agg(F.transform(entries, lambda e: e["w"]).alias(out)))
 
 
+def stopless_words(text: str | Column, stop_list: list[str]) -> Column:
+    """The lower-case words of ``text`` that are not in ``stop_list``, in order."""
+    return F.filter(tx.words(text), lambda w: ~w.isin(stop_list))
+
+
 def stopless_arrays(docs: DataFrame, stop_words: DataFrame,
                     custom: Iterable[str] = tx.CUSTOM_STOP_WORDS) -> DataFrame:
     """``(doc_id, kept array<string>)`` for documents with at least one non-stop word."""
+    inline = inline_stop_words(stop_words, custom)
+    if inline is not None:
+        return docs.select("doc_id", stopless_words("text", inline).alias("kept")).where(F.size("kept") > 0)
     kept = remove_stop_words(tokenize(docs), stop_words, custom=custom)
     return ordered_words(kept)
 

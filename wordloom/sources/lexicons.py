@@ -18,6 +18,9 @@ from wordloom.functions.text import CUSTOM_STOP_WORDS
 # Largest lexicon (in rows) that is shipped to every task.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# Largest stop list written into a plan as a hash-set filter; longer lists are joined.
+MAX_INLINE_STOP_WORDS = 10_000
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
@@ -52,6 +55,23 @@ def stop_set(stop_words: DataFrame, custom: Iterable[str] = ()) -> DataFrame:
     return words.distinct()
 
 
+def inline_stop_words(stop_words: DataFrame, custom: Iterable[str] = (),
+                      max_words: int | None = None) -> list[str] | None:
+    """The distinct non-null stop words as a list, or None when there are more than ``max_words``.
+
+    A bounded list can be written into the plan: ``NOT word IN (...)`` becomes a
+    hash-set lookup that filters each document's word array in its own row, with
+    no join and no regrouping. The check reads at most ``max_words + 1`` rows
+    (default ``MAX_INLINE_STOP_WORDS``).
+    """
+    max_words = MAX_INLINE_STOP_WORDS if max_words is None else max_words
+    words = stop_set(stop_words, custom).where(F.col("word").isNotNull())
+    rows = words.limit(max_words + 1).collect()
+    if len(rows) > max_words:
+        return None
+    return sorted(r["word"] for r in rows)
+
+
 def polarity_lexicon(sentiment_words: DataFrame) -> DataFrame:
     """Distinct ``(word, sentiment)`` rows of the polarity lexicon."""
     return (sentiment_words.where(F.col("lexicon") == "polarity")
