@@ -48,13 +48,17 @@ def keyword_scores(bag: DataFrame) -> DataFrame:
     return tf_idf(bag, n_docs).select("doc_id", "word", "n", "tf", "idf", "tf_idf")
 
 
-def pair_scores(pairs: DataFrame) -> DataFrame:
-    """``(doc_id, bigram, n, tf, idf, tf_idf)`` of word pairs ``(doc_id, ngram)``.
+def pair_counts(pairs: DataFrame) -> DataFrame:
+    """``(doc_id, bigram, n)``: occurrences of each word pair ``(doc_id, ngram)`` per document."""
+    return pairs.groupBy("doc_id", F.col("ngram").alias("bigram")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def pair_scores(counts: DataFrame) -> DataFrame:
+    """``(doc_id, bigram, n, tf, idf, tf_idf)`` of pair counts ``(doc_id, bigram, n)``.
 
     Natural-log IDF with ``N`` the number of documents that have at least one
     pair, the same weighting as single-word keywords.
     """
-    counts = pairs.groupBy("doc_id", F.col("ngram").alias("bigram")).agg(F.count(F.lit(1)).alias("n"))
     n_docs = counts.select(F.count_distinct("doc_id")).scalar()
     return (tf_idf(counts, n_docs, term_col="bigram")
             .select("doc_id", "bigram", "n", "tf", "idf", "tf_idf"))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from wordloom.operators import matrix as mx
 from wordloom.plans.corpus import docs, table
+from wordloom.plans.output import stored
 
 
 def _dtm(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Column]:
     """Counts of the post matrix and its number of rows (every post, with or without terms)."""
     d = docs(spark, tables_dir)
-    counts = mx.document_term_matrix(d, table(spark, tables_dir, "stop_words"))
+    counts = stored(mx.document_term_matrix(d, table(spark, tables_dir, "stop_words")))
     return counts, d.select(F.count(F.lit(1))).scalar()
 
 

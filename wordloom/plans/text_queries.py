@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from wordloom.operators import frequency as fq
 from wordloom.operators import profile as pf
 from wordloom.operators import tokens as tk
-from wordloom.operators.weighting import keyword_scores, pair_scores
+from wordloom.operators.weighting import keyword_scores, pair_counts, pair_scores
 from wordloom.plans.corpus import docs, posts, table
+from wordloom.plans.output import stored
 from wordloom.sources.lexicons import extend_stop_words as _extend_stop_words
 
 # Post ids below this cutoff form the small working subset of the corpus.
@@ -102,7 +103,7 @@ def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
 
 def keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF of every word of every post over the whole corpus."""
-    return keyword_scores(fq.bag_of_words(tk.tokenize(docs(spark, tables_dir))))
+    return keyword_scores(stored(fq.bag_of_words(tk.tokenize(docs(spark, tables_dir)))))
 
 
 def tf_idf_keywords(spark: SparkSession, tables_dir: str,
@@ -115,4 +116,4 @@ def tf_idf_keywords(spark: SparkSession, tables_dir: str,
 def bigram_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF of each post's adjacent word pairs that hold no stop word."""
     pairs = tk.ngrams_stop_after(docs(spark, tables_dir), table(spark, tables_dir, "stop_words"))
-    return pair_scores(pairs)
+    return pair_scores(stored(pair_counts(pairs)))
