@@ -109,9 +109,21 @@ def ngrams_stop_after(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Adjacent pairs of the full text, dropped when either word is a stop word.
 
     ``(doc_id, pos, ngram, first, second)`` with ``pos`` the first word's position.
+    A bounded stop list drops the pairs inside each document's array, before
+    anything is exploded; a longer one is joined against the exploded pairs.
     """
-    pairs = bigram_tokens(docs)
-    pairs = remove_stop_words(pairs, stop_words, word_col="first")
-    pairs = remove_stop_words(pairs, stop_words, word_col="second")
+    inline = inline_stop_words(stop_words)
+    if inline is not None:
+        numbered = F.transform(tx.bigrams("words"), lambda p, i: F.struct(
+            i.alias("pos"), p["first"].alias("first"), p["second"].alias("second")))
+        kept = F.filter(numbered, lambda p: ~p["first"].isin(inline) & ~p["second"].isin(inline))
+        pairs = (word_arrays(docs).select("doc_id", F.explode_outer(kept).alias("p"))
+                 .where(F.col("p").isNotNull())
+                 .select("doc_id", F.col("p.pos").cast("int").alias("pos"),
+                         F.col("p.first").alias("first"), F.col("p.second").alias("second")))
+    else:
+        pairs = bigram_tokens(docs)
+        pairs = remove_stop_words(pairs, stop_words, word_col="first")
+        pairs = remove_stop_words(pairs, stop_words, word_col="second")
     return pairs.select("doc_id", "pos", F.concat_ws(" ", "first", "second").alias("ngram"),
                         "first", "second")
