@@ -22,10 +22,11 @@ _ROW_BITS = 33
 
 
 def dense_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
-                     start: int = 1) -> DataFrame:
+                     start: int = 1, kind: str = "int") -> DataFrame:
     """Add ``name``: ``start``, ``start + 1``, ... following ``order`` with no gaps.
 
     ``order`` must be a total order (break ties in it) for the numbers to repeat.
+    ``kind`` is the numbers' type; tables beyond two billion rows need ``bigint``.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -42,5 +43,5 @@ def dense_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_nu
     local_index = F.col("_mid") - F.shiftleft(F.col("_part"), _ROW_BITS)
     return (tagged.withColumn("_part", part)
             .join(offsets, "_part")
-            .withColumn(name, (F.col("_offset") + local_index + F.lit(start)).cast("int"))
+            .withColumn(name, (F.col("_offset") + local_index + F.lit(start)).cast(kind))
             .drop("_mid", "_part", "_offset"))
