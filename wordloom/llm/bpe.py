@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.texts import text_blocks
-from wordloom.llm.tokenizer_files import read_tokenizer
+from wordloom.llm.tokenizer_files import byte_characters, read_tokenizer
 
 #: Pieces whose ids a worker keeps; when full, it starts anew.
 PIECES_KEPT = 400_000
@@ -40,6 +40,9 @@ class PairMerger(dict):
         self.rank_of_pair = np.argsort(pairs, kind="stable")
         self.pairs = pairs[self.rank_of_pair]
         self.merged = np.array([ids[a + b] for a, b in self.file.merges])
+        shown = byte_characters()
+        self.byte_ids = np.array([ids[c] for c in shown])
+        self.last_byte_ids = np.array([ids[c + self.file.word_end] for c in shown])
         self.unseen: list[tuple[str, list[int]]] = []
 
     def __missing__(self, piece: str) -> list[int]:
@@ -48,19 +51,24 @@ class PairMerger(dict):
         return ids
 
     def merge_unseen(self) -> None:
-        by_width: dict[int, list[tuple[list[int], list[int]]]] = {}
-        for piece, ids in self.unseen:
-            symbols = [*self.file.shown(piece)]
-            symbols[-1] += self.file.word_end
-            row = [self.file.vocabulary[s] for s in symbols]
-            by_width.setdefault(max(2, 1 << (len(row) - 1).bit_length()), []).append((row, ids))
-        for width, rows in by_width.items():
-            symbols = np.full((len(rows), width + 1), -1)
-            for i, (row, _) in enumerate(rows):
-                symbols[i, :len(row)] = row
+        encoded = [piece.encode() for piece, _ in self.unseen]
+        lengths = np.array([*map(len, encoded)], np.int64)
+        widths = np.maximum(2, 1 << np.ceil(np.log2(np.maximum(lengths, 1))).astype(np.int64))
+        content = np.frombuffer(b"".join(encoded), np.uint8)
+        starts = np.cumsum(lengths) - lengths
+        for width in np.unique(widths):
+            rows = np.flatnonzero(widths == width)
+            places = np.arange(width + 1)
+            inside = places < lengths[rows, None]
+            symbols = np.full(inside.shape, -1)
+            symbols[inside] = self.byte_ids[content[(starts[rows, None] + places)[inside]]]
+            last = lengths[rows] - 1
+            symbols[np.arange(len(rows)), last] = self.last_byte_ids[content[starts[rows] + last]]
             self.merge(symbols)
-            for (_, ids), row in zip(rows, symbols.tolist()):
-                ids += [s for s in row if s >= 0]
+            left = symbols >= 0
+            ids, ends = symbols[left].tolist(), np.cumsum(left.sum(axis=1)).tolist()
+            for row, start, end in zip(rows.tolist(), [0, *ends], ends):
+                self.unseen[row][1].extend(ids[start:end])
         self.unseen = []
 
     def leaf(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, width: int) -> np.ndarray:

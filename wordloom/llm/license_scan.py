@@ -61,13 +61,16 @@ def shingles(text: str) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def min_hashes(hashes: np.ndarray, bands: int, step: int) -> np.ndarray:
-    """One row per band: the smallest hash of each window of two steps, a window at every step."""
-    starts = np.arange(0, len(hashes), step)
-    low = np.empty((bands, len(starts)), np.uint64)
-    for band in range(bands):
-        salted = (hashes ^ np.uint64(band * 0x632BE59BD9B4E019 % (1 << 64))) * _FACTOR
-        low[band] = np.minimum.reduceat(salted ^ (salted >> np.uint64(31)), starts)
+def in_bands(hashes: np.ndarray, bands: int) -> np.ndarray:
+    """One row per band: the hashes under the band's own hash function."""
+    salts = np.arange(bands, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019)
+    salted = (hashes ^ salts[:, None]) * _FACTOR
+    return salted ^ (salted >> np.uint64(31))
+
+
+def window_minima(banded: np.ndarray, step: int) -> np.ndarray:
+    """The smallest hash of each window of two steps, a window at every step."""
+    low = banded if step == 1 else np.minimum.reduceat(banded, np.arange(0, banded.shape[1], step), axis=1)
     return np.minimum(low, np.concatenate([low[:, 1:], low[:, -1:]], axis=1))
 
 
@@ -85,7 +88,7 @@ class NoticeIndex:
             shared = [math.ceil(MIN_CONTAINMENT * len(self.notices[name])) for name in names]
             least = min(s / (2 * step + len(self.notices[name]) - s) for s, name in zip(shared, names))
             bands = 1 if least >= 1 else math.ceil(math.log(MISS) / math.log(1 - least))
-            values = np.concatenate([min_hashes(self.notices[name], bands, len(self.notices[name]))[:, 0] for name in names])
+            values = np.concatenate([in_bands(self.notices[name], bands).min(axis=1) for name in names])
             possible = np.zeros(1 << 16, bool)
             possible[values >> np.uint64(48)] = True
             self.tables[step] = bands, possible, values.reshape(len(names), bands), names
@@ -94,8 +97,11 @@ class NoticeIndex:
         """Notices in a text, each with its containment and its first and last shingle's place in words."""
         hashes = shingles(text)
         best: dict[tuple[str, int], dict] = {}
-        for step, (bands, possible, values, names) in self.tables.items() if len(hashes) else ():
-            low = min_hashes(hashes, bands, step)
+        if not len(hashes):
+            return []
+        banded = in_bands(hashes, max((bands for bands, *_ in self.tables.values()), default=0))
+        for step, (bands, possible, values, names) in self.tables.items():
+            low = window_minima(banded[:bands], step)
             windows = np.flatnonzero(possible[low >> np.uint64(48)].any(axis=0))
             for window in windows:
                 for name in (n for n, own in zip(names, values) if (low[:, window] == own).any()):
