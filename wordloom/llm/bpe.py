@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.texts import text_blocks
+from wordloom.llm.texts import TEXTS_AT_ONCE, text_blocks
 from wordloom.llm.tokenizer_files import byte_characters, read_tokenizer
 
 #: Pieces whose ids a worker keeps; when full, it starts anew.
-PIECES_KEPT = 400_000
+PIECES_KEPT = 150_000
 _NO_PAIR = 1 << 62
 
 
@@ -164,6 +164,8 @@ def decode_ids(docs: DataFrame, path: str, ids: str = "token_ids", into: str = "
     """
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array([merger(path).decode(column[i].as_py() or []) for i in range(len(column))], pa.string())
+        parts = [pa.array([merger(path).decode(own or []) for own in column.slice(start, TEXTS_AT_ONCE).to_pylist()], pa.string())
+                 for start in range(0, len(column), TEXTS_AT_ONCE)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return docs.withColumn(into, decode(ids))

@@ -151,6 +151,11 @@ def _numbers(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
 
 
+def _are_named(batch: pa.RecordBatch) -> np.ndarray:
+    """Whether each row has a doc_id."""
+    return batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+
+
 def _in_text(hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """One number for a hash and the text that has it."""
     return _mixed(hashes + texts.astype(np.uint64) * _RUN)
@@ -185,14 +190,15 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
     def windows_of(batch: pa.RecordBatch) -> list[pa.Array]:
         block = Block(batch["text"].to_pylist(), window)
         starts, hashes = block.open_windows(_numbers(batch["alone"]))
-        return [pa.array(hashes.view(np.int64)), batch["doc_id"].take(pa.array(block.text_at(starts)))]
+        texts = block.text_at(starts)
+        named = _are_named(batch)[texts]
+        return [pa.array(hashes[named].view(np.int64)), batch["doc_id"].take(pa.array(texts[named]))]
 
     def keep(batch: pa.RecordBatch) -> list[pa.Array]:
         block = Block(batch["text"].to_pylist(), window)
         starts, hashes = block.open_windows(_numbers(batch["alone"]))
-        named = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
         texts, first_in = block.text_at(starts), np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(batch["first"]), 0))
-        repeats = named[texts] & ~np.isin(_in_text(hashes, texts), _in_text(_numbers(batch["first"]), first_in))
+        repeats = _are_named(batch)[texts] & ~np.isin(_in_text(hashes, texts), _in_text(_numbers(batch["first"]), first_in))
         n_words, n_removed, kept = zip(*block.without(starts[repeats]))
         return [batch["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())]
 
@@ -201,7 +207,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
     alone = (symbols.groupBy("name").agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).where("owner = last")
              .groupBy("owner").agg(F.collect_list("name").alias("alone")))
     known = rows.join(alone.hint("shuffle_hash"), F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "alone")
-    windows = _map_blocks(known.where("doc_id IS NOT NULL"), windows_of, "hash long, owner long")
+    # Both passes over the texts read the same exchange, so they are shuffled once.
+    windows = _map_blocks(known, windows_of, "hash long, owner long")
     firsts = (windows.groupBy("hash").agg(F.min("owner").alias("owner"))
               .groupBy("owner").agg(F.collect_list("hash").alias("first")))
     judged = known.join(firsts.hint("shuffle_hash"), F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "alone", "first")

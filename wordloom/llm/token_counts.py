@@ -19,7 +19,7 @@ from wordloom.llm.texts import text_function
 from wordloom.llm.tokenizer_files import read_tokenizer
 
 #: Pieces and token pairs that a worker keeps; when full, it starts anew.
-PIECES_KEPT = 500_000
+PIECES_KEPT = 300_000
 _NEVER = 1 << 62
 
 
