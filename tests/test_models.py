@@ -115,15 +115,16 @@ def test_blocked_neighbour_search_matches_brute_force(spark, monkeypatch):
         assert all(abs(s - sims[w]) < 1e-12 for _, w, s in ranked)
 
 
-def test_topic_model_laws_and_planted_topics(spark):
+@pytest.mark.parametrize("n_docs", [120, 2500])
+def test_topic_model_laws_and_planted_topics(spark, n_docs):
     import random
     rng = random.Random(11)
     rows = []
-    for d in range(120):
+    for d in range(n_docs):
         group = d % 2
         for w in rng.sample(range(25), 10):
             rows.append((d, f"{'ab'[group]}{w}", float(rng.randint(1, 4))))
-    rows.append((999, "a1", 0.0))
+    rows.append((9999, "a1", 0.0))
     cells = spark.createDataFrame(rows, "document long, term string, count double")
     tm = tp.fit_lda(cells, k=8, seed=1234)
     beta = tp.topic_term_weights(tm)
@@ -131,7 +132,7 @@ def test_topic_model_laws_and_planted_topics(spark):
     assert len(sums) == 8 and all(abs(r["s"] - 1) < 1e-6 and r["n"] == 50 for r in sums)
     gamma = tp.document_topics(tm)
     per_doc = gamma.groupBy("document").agg(F.sum("gamma").alias("s")).collect()
-    assert len(per_doc) == 120 and all(abs(r["s"] - 1) < 1e-6 for r in per_doc)
+    assert len(per_doc) == n_docs and all(abs(r["s"] - 1) < 1e-6 for r in per_doc)
     best = (gamma.withColumn("r", F.row_number().over(Window.partitionBy("document").orderBy(F.desc("gamma"))))
             .where("r = 1").withColumn("g", F.col("document") % 2)
             .groupBy("g").agg(F.mode("topic").alias("t")).collect())
@@ -146,3 +147,22 @@ def test_top_terms_and_wide_layout(spark):
     wide = tp.terms_wide(beta, 3, 2).orderBy("position").collect()
     assert [(r["position"], r["topic_1"], r["topic_2"]) for r in wide] == \
         [(1, "x", "q"), (2, "y", None), (3, "z", None)]
+
+
+def test_equal_vectors_tie_exactly_across_tasks(spark):
+    import random
+    rng = random.Random(5)
+    twin = [rng.uniform(-1, 1) for _ in range(50)]
+    rows = [(f"w{i:03d}", [rng.uniform(-1, 1) for _ in range(50)]) for i in range(300)]
+    rows += [(f"twin{i:02d}", twin) for i in range(30)] + [("target", [x + 0.01 for x in twin])]
+    rng.shuffle(rows)
+    vectors = spark.createDataFrame(rows, "word string, vector array<double>").repartition(7)
+    found = em.nearest_words(vectors, spark.createDataFrame([("target",)], "word string"), 10).orderBy("rank").collect()
+    assert [r["word"] for r in found] == ["target"] + [f"twin{i:02d}" for i in range(9)]
+    assert len({r["similarity"] for r in found[1:]}) == 1
+
+
+def test_long_stop_lists_clean_like_short_ones(spark):
+    docs = spark.createDataFrame([(1, "I'm sure it's the i of It, don't-go the_end"), (2, None)], "doc_id long, text string")
+    stops = spark.createDataFrame([(w,) for w in ("i", "I'm", "it's", "the", "of", "don't", "go")], "word string")
+    assert sorted(mx.clean_corpus(docs, stops, max_words=2).collect()) == sorted(mx.clean_corpus(docs, stops).collect())

@@ -14,8 +14,11 @@ is ever built.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,7 +81,7 @@ def word_similarity(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """
     wanted = pairs.select(F.col("word1").alias("word")).union(
         pairs.select(F.col("word2").alias("word"))).distinct()
-    known = vectors.join(F.broadcast(wanted), "word", "left_semi")
+    known = vectors.join(wanted, "word", "left_semi")
     v1 = known.select(F.col("word").alias("word1"), F.col("vector").alias("_v1"))
     v2 = known.select(F.col("word").alias("word2"), F.col("vector").alias("_v2"))
     return (pairs.join(v1, "word1", "left").join(v2, "word2", "left")
@@ -133,6 +136,12 @@ def _score(words: np.ndarray, mat: np.ndarray, qwords: np.ndarray, qmat: np.ndar
         hi = min(lo + SCORE_CHUNK, len(qwords))
         sims = (mat @ qmat[lo:hi].T) / (norms[:, None] * qnorms[None, lo:hi])
         for j in range(hi - lo):
+            # A matrix product can score equal vectors differently in the last digits, so all
+            # that come near the k-th place are scored again, each row by itself.
+            near = np.flatnonzero(sims[:, j] >= np.partition(sims[:, j], -k)[-k] - 1e-9) if len(words) > k else np.arange(len(words))
+            products = np.cumsum(mat[near] * qmat[lo + j], axis=1)[:, -1]
+            sims[:, j] = -np.inf
+            sims[near, j] = products / (norms[near] * qnorms[lo + j])
             idx = _top_k_indices(sims[:, j], word_rank, k)
             parts.append(pd.DataFrame({"query": qwords[lo + j], "word": words[idx],
                                        "similarity": sims[idx, j]}))
@@ -144,16 +153,18 @@ def _as_matrix(vectors: pd.Series) -> np.ndarray:
 
 
 def _shipped_top_k(queries: list[str], qmat: np.ndarray, k: int):
+    """Score batch by batch, so a task holds one batch and the best ``k`` per query so far."""
     qwords = np.array(queries, dtype=object)
 
     def run(batches):
-        words_parts, vec_parts = [], []
+        best = None
         for pdf in batches:
             if len(pdf):
-                words_parts.append(pdf["word"].to_numpy(dtype=object))
-                vec_parts.append(_as_matrix(pdf["vector"]))
-        if words_parts:
-            yield _score(np.concatenate(words_parts), np.vstack(vec_parts), qwords, qmat, k)
+                found = _score(pdf["word"].to_numpy(dtype=object), _as_matrix(pdf["vector"]), qwords, qmat, k)
+                best = found if best is None else (
+                    pd.concat([best, found]).sort_values(["similarity", "word"], ascending=[False, True]).groupby("query").head(k))
+        if best is not None:
+            yield best
     return run
 
 
@@ -206,7 +217,7 @@ def nearest_words(vectors: DataFrame, queries: DataFrame, k: int = 10,
     search. Either way each task keeps only its own top ``k`` per query, and one
     small ranking by query merges them.
     """
-    query_vectors = (vectors.join(F.broadcast(queries.select("word").distinct()), "word", "left_semi")
+    query_vectors = (vectors.join(queries.select("word").distinct(), "word", "left_semi")
                      .where(norm(F.col("vector")) > 0))
     spark = vectors.sparkSession
     n_queries = query_vectors.limit(max_shipped_queries + 1).count()
@@ -223,3 +234,8 @@ def nearest_words(vectors: DataFrame, queries: DataFrame, k: int = 10,
     return (candidates.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
             .select("query", "rank", "word", "similarity"))
+
+
+# Ship this module's code with the search, so Python workers need no installed copy of
+# the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

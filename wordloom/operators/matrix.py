@@ -15,43 +15,49 @@ from wordloom.functions import text as tx
 from wordloom.operators.ordering import dense_row_number
 from wordloom.operators.weighting import tf_idf
 
-# Largest stop list compiled into the whole-word deletion pattern.
+# Most stop words compiled into one whole-word deletion pattern; longer lists take several.
 MAX_PATTERN_WORDS = 50_000
 
 _NOT_WORD_BEFORE = r"(?<![\p{L}\p{N}_])"
 _NOT_WORD_AFTER = r"(?![\p{L}\p{N}_])"
 
 
-def stop_word_pattern(stop_words: DataFrame, max_words: int = MAX_PATTERN_WORDS) -> str:
-    """One pattern matching any stop word that stands as a whole word, case exact.
+# Stands for a deleted word until all patterns have run, so no new word forms around it.
+_DELETED = "\u0000"
+
+
+def stop_word_patterns(stop_words: DataFrame, max_words: int = MAX_PATTERN_WORDS) -> list[str]:
+    """Patterns matching any stop word that stands as a whole word, case exact.
 
     Alternatives run in descending binary order, so of two words where one is a
     prefix of the other (``i'm`` and ``i``) the longer is tried first. The stop
     list is a bounded lexicon; it is read once to compile the pattern.
     """
-    words = stop_words.select("word").distinct().limit(max_words + 1).collect()
-    if len(words) > max_words:
-        raise ValueError(f"stop list longer than {max_words} words")
-    alternatives = "|".join(r"\Q" + w["word"] + r"\E" for w in
-                            sorted(words, key=lambda r: r["word"], reverse=True) if w["word"])
-    if not alternatives:
-        return ""
-    return f"{_NOT_WORD_BEFORE}(?:{alternatives}){_NOT_WORD_AFTER}"
+    words = sorted((r["word"] for r in stop_words.select("word").distinct().collect() if r["word"]), reverse=True)
+    patterns = []
+    for start in range(0, len(words), max_words):
+        alternatives = "|".join(rf"\Q{word}\E" for word in words[start:start + max_words])
+        patterns.append(f"{_NOT_WORD_BEFORE}(?:{alternatives}){_NOT_WORD_AFTER}")
+    return patterns
 
 
-def clean_text(text, pattern: str):
+def clean_text(text, patterns: list[str]):
     """The cleaning steps in order: delete stop words, lower-case, delete punctuation."""
     c = tx.col(text)
-    if pattern:
-        c = F.regexp_replace(c, pattern, "")
+    if len(patterns) == 1:
+        c = F.regexp_replace(c, patterns[0], "")
+    elif patterns:
+        for pattern in patterns:
+            c = F.regexp_replace(c, pattern, _DELETED)
+        c = F.replace(c, F.lit(_DELETED), F.lit(""))
     c = F.lower(c)
     return F.regexp_replace(c, r"\p{P}", "")
 
 
-def clean_corpus(docs: DataFrame, stop_words: DataFrame) -> DataFrame:
+def clean_corpus(docs: DataFrame, stop_words: DataFrame, max_words: int = MAX_PATTERN_WORDS) -> DataFrame:
     """``(doc_id, clean_text)``: the text prepared for a document-term matrix."""
-    pattern = stop_word_pattern(stop_words)
-    return docs.select("doc_id", clean_text("text", pattern).alias("clean_text"))
+    patterns = stop_word_patterns(stop_words, max_words)
+    return docs.select("doc_id", clean_text("text", patterns).alias("clean_text"))
 
 
 def document_term_matrix(docs: DataFrame, stop_words: DataFrame, min_chars: int = 3) -> DataFrame:
@@ -128,9 +134,9 @@ def term_vocabulary(cells: DataFrame, term_col: str = "term") -> DataFrame:
 def first_terms(cells: DataFrame, k: int = 10, term_col: str = "term") -> DataFrame:
     """The ``k`` first vocabulary entries ``(term_id, term)`` without numbering all terms."""
     terms = cells.select(F.col(term_col).alias("term")).distinct()
-    w = Window.orderBy("term")
-    return (terms.withColumn("term_id", (F.row_number().over(w) - 1).cast("int"))
-            .where(F.col("term_id") < k).select("term_id", "term"))
+    w = Window.orderBy("term")  # over k rows
+    return (terms.orderBy("term").limit(k)
+            .select((F.row_number().over(w) - 1).cast("int").alias("term_id"), "term"))
 
 
 def cast_dtm(cells: DataFrame, vocab: DataFrame, doc_col: str = "document",

@@ -42,7 +42,7 @@ def dtm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dtm_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mx.dtm_sample(document_term_matrix(spark, tables_dir))
+    return mx.dtm_sample(_dtm(spark, tables_dir)[0])
 
 
 def news_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
