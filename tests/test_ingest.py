@@ -103,11 +103,11 @@ def test_read_corpus_csv_on_odd_posts(spark):
     assert sorted(out.collect(), key=repr) == sorted(expected.collect(), key=repr)
 
 
-def test_stream_logs_one_current_row_per_delivered_post(spark, scratch):
+def test_stream_logs_only_rows_newer_than_the_stored_one(spark, scratch):
     src, root, ckpt = f"{scratch}/in", f"{scratch}/tables", f"{scratch}/ckpt"
     newest = [post(7, 9, "newest"), post(8, 1, "only one")]
     # One post delivered many times in a single batch, every row older than the
-    # stored one: the batch logs one row for it, the stored current row.
+    # stored one: the batch logs nothing for it.
     repeated = [post(7, h, f"draft {h}") for h in range(9)]
     _write_files(spark, newest, src, 1)
     sj.stream_ingest(spark, src, root, ckpt)
@@ -116,6 +116,27 @@ def test_stream_logs_one_current_row_per_delivered_post(spark, scratch):
     assert {(r["post_id"], r["text"]) for r in clean.collect()} == {(7, "newest"), (8, "only one")}
     logged = spark.read.parquet(f"{root}/changes")
     assert logged.where(F.col("batch") == 0).count() == 2
-    assert [(r["post_id"], r["text"]) for r in logged.where(F.col("batch") == 1).collect()] == [(7, "newest")]
+    assert logged.where(F.col("batch") == 1).count() == 0
     again = sj.stream_ingest(spark, src, root, ckpt)
     assert sorted(again.collect()) == sorted(clean.collect())
+
+
+def test_tables_are_current_after_every_batch(spark, scratch):
+    """Batches handed to the handler one by one, the second of them twice, as after a restart."""
+    handle = sj.log_batch(scratch, count_words=True)
+    batches = [ROWS[:1] + ROWS[4:5], ROWS[1:4], ROWS[:1] + ROWS[5:]]
+    texts = [{"first version", "valid at first"}, {"second version [edited]", "late but fine", "valid at first"},
+             {"second version [edited]", "late but fine"}]
+    for batch_id, (rows, expected) in enumerate(zip(batches, texts)):
+        for _ in range(2 if batch_id == 1 else 1):
+            handle(spark.createDataFrame(rows, POSTS_SCHEMA), batch_id)
+        state = sj.current_state(spark, scratch)
+        assert {r["text"] for r in ig.clean_posts(state).collect()} == expected
+        counts = sj.current_word_counts(spark, scratch)
+        assert sorted(counts.collect()) == sorted(sj.hourly_word_counts(state).collect())
+
+
+def test_csv_tells_null_from_empty_text(spark, scratch):
+    write_corpus_csv(spark.createDataFrame([(1, None), (2, ""), (3, 'a "b"')], "doc_id long, text string").coalesce(1), f"{scratch}/csv")
+    lines = [r["value"] for r in spark.read.text(f"{scratch}/csv").collect()]
+    assert lines == ["doc_id,text", "1,", '2,""', '3,"a ""b"""']

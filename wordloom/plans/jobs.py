@@ -154,5 +154,5 @@ def read_corpus_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Export every post row as a headered CSV, then read it back as a document table."""
     out = _out(spark, "read_corpus_csv", out_dir)
     posts = read_posts(spark, f"{tables_dir.rstrip('/')}/posts.parquet")
-    write_corpus_csv(posts.select(F.col("post_id").alias("doc_id"), "text"), f"{out}/csv", files=8)
+    write_corpus_csv(posts.select(F.col("post_id").alias("doc_id"), "text"), f"{out}/csv")
     return read_csv(spark, f"{out}/csv")

@@ -30,13 +30,21 @@ _CSV_OPTIONS = {
 
 
 def write_corpus_csv(docs: DataFrame, path: str, files: int | None = None) -> None:
-    """Write ``(doc_id, text)`` as headered UTF-8 CSV files below ``path``."""
+    """Write ``(doc_id, text)`` as headered UTF-8 CSV files below ``path``.
+
+    One file per partition, so their number grows with the data, or ``files``. Spark's
+    CSV writer quotes either every field or only those that need it; here every text is
+    quoted and a null is not, so records are built as lines. A partition's first record
+    carries the header.
+    """
     out = docs.select("doc_id", "text")
     if files:
         out = out.repartition(files)
-    (out.write.mode("overwrite").options(**_CSV_OPTIONS)
-     .option("quoteAll", "true").option("nullValue", "").option("emptyValue", '""')
-     .csv(path))
+    quoted = F.concat(F.lit('"'), F.replace("text", F.lit('"'), F.lit('""')), F.lit('"'))
+    record = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(","), F.coalesce(quoted, F.lit("")))
+    in_partition = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    header = F.when(in_partition == 0, "doc_id,text\n").otherwise("")
+    out.select(F.concat(header, record).alias("value")).write.mode("overwrite").text(path)
 
 
 def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -25,17 +25,26 @@ def _commits_path(root: str) -> str:
 
 
 def last_committed(spark: SparkSession, root: str) -> int | None:
-    """Highest committed batch id, or None before the first commit."""
+    """Highest committed batch id, or None before the first commit.
+
+    Only a commit table that does not exist yet counts as none; a damaged one is an error.
+    """
     try:
         commits = spark.read.parquet(_commits_path(root))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return commits.agg(F.max("version")).first()[0]
 
 
+def batch_path(root: str, name: str, batch_id: int) -> str:
+    return f"{root}/{name}/batch={batch_id}"
+
+
 def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     """Write one micro-batch's rows of log ``name`` (overwriting a replayed batch)."""
-    df.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+    df.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
 
 
 def commit(spark: SparkSession, root: str, batch_id: int) -> None:
@@ -43,9 +52,15 @@ def commit(spark: SparkSession, root: str, batch_id: int) -> None:
      .write.mode("append").parquet(_commits_path(root)))
 
 
-def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
-    """Rows of every committed batch of log ``name`` (with ``schema``; empty before any commit)."""
+def read_committed(spark: SparkSession, root: str, name: str, schema: T.StructType,
+                   before: int | None = None) -> DataFrame:
+    """Rows of every committed batch of log ``name`` (with ``schema``; empty before any commit).
+
+    With ``before``, only batches with a smaller id, so a replayed batch sees what it saw at first.
+    """
     last = last_committed(spark, root)
+    if last is not None and before is not None:
+        last = min(last, before - 1) if before else None
     if last is None:
         return spark.createDataFrame([], schema)
     logged = T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
