@@ -219,3 +219,31 @@ def test_stem_tokens_query_matches_brute_force_on_odd_posts(spark):
     toks = tk.tokenize(corpus_docs(spark, d)).collect()
     expected = {(r["doc_id"], r["pos"]): (r["word"], stem(r["word"])) for r in toks if r["word"] not in stops}
     assert got == expected and len(got) > 1000
+
+
+def test_a_single_windows_line_break_opens_no_paragraph(spark):
+    docs = spark.createDataFrame([(1, "one line\r\nsecond line\r\n \r\nnew one. Last")], "doc_id long, text string")
+    found = tg.segment_sentences(docs).orderBy("sentence_id").collect()
+    assert [tuple(r)[1:] for r in found] == [(1, 1, "one line second line"), (2, 2, "new one."), (2, 3, "Last")]
+
+
+def test_days_and_hours_are_utc_in_any_session(spark):
+    from wordloom.streaming.jobs import hourly_word_counts
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        posts = spark.sql("""SELECT timestamp'2026-03-01 20:40:00Z' AS created_at, 'late' AS text, 'en' AS lang,
+                             'positive' AS overall_class, 1 AS overall_score""")
+        days = [frame.select(F.col("day").cast("string")).first()[0] for frame in
+                (se.daily_sentiment_trend(posts), se.sentiment_by_language(posts))]
+        hour = hourly_word_counts(posts).select(F.unix_seconds("hour") % 86400).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert days == ["2026-03-01"] * 2 and hour == 20 * 3600
+
+
+def test_stemmed_documents_keep_their_order(spark):
+    from wordloom.operators import morphology as mo
+    docs = spark.createDataFrame([(1, "The running ponies, the ponies hopping!"), (2, "the")], "doc_id long, text string")
+    stops = spark.createDataFrame([("the",)], "word string")
+    assert [tuple(r) for r in mo.stem_documents(docs, stops).collect()] == [(1, "run poni poni hop")]

@@ -151,7 +151,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @F.pandas_udf(T.StringType())
 def _stem_batch(words: pd.Series) -> pd.Series:
-    return words.map(stem)
+    return words.map({word: stem(word) for word in words.dropna().unique()})
 
 
 def stem_column(word: str | Column) -> Column:

@@ -90,3 +90,13 @@ def bigrams(tokens: str | Column) -> Column:
         F.slice(arr, 2, n_pairs),
         lambda a, b: F.struct(a.alias("first"), b.alias("second")),
     )
+
+
+def utc_day(time) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(time)) / 86400).cast("int"))
+
+
+def utc_hour(time) -> Column:
+    """A timestamp cut to its UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(col(time)) / 3600) * 3600)

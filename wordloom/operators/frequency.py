@@ -77,18 +77,19 @@ def user_top_words(tokens: DataFrame, stop_words: DataFrame, k: int = 10,
             .select("user_handle", "word", "n", "rank"))
 
 
-def approx_vocabulary_size(tokens_with_lang: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_vocabulary_size(tokens_with_lang: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """``(lang, distinct_words)``: HyperLogLog++ distinct counts per language and overall.
 
     ``lang`` is trimmed and lower-cased (null is its own group); one extra row has
-    lang ``all``. A relative standard deviation of 2% keeps the error under 5% with
-    95% probability; sketches merge map-side, so memory is fixed per group.
+    lang ``all``. A sketch of ``2 ** sketch_bits`` registers has a relative standard
+    deviation of about 1% at 14 bits; sketches merge map-side, so memory is fixed per
+    group, and the total merges the languages' sketches instead of reading the words again.
     """
     t = tokens_with_lang.withColumn("lang", F.lower(F.trim("lang")))
-    per_lang = t.groupBy("lang").agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
-    overall = t.agg(F.approx_count_distinct("word", rsd).alias("distinct_words")) \
-        .select(F.lit("all").alias("lang"), "distinct_words")
-    return per_lang.unionByName(overall).select("lang", F.col("distinct_words").cast("bigint"))
+    sketches = t.groupBy("lang").agg(F.hll_sketch_agg("word", F.lit(sketch_bits)).alias("_sketch"))
+    overall = sketches.agg(F.hll_union_agg("_sketch").alias("_sketch")).select(F.lit("all").alias("lang"), "_sketch")
+    return (sketches.unionByName(overall)
+            .select("lang", F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("bigint").alias("distinct_words")))
 
 
 def approx_top_words(tokens: DataFrame, k: int = 100) -> DataFrame:

@@ -1,9 +1,7 @@
 """Stems and lemmas of corpus words.
 
-Each distinct word is resolved once (a partial aggregate gives the vocabulary;
-stems come from a per-word function run in Arrow batches), and the result is
-joined back to the token stream on the word. The join key is
-skewed like any word key; adaptive execution splits the hot partitions.
+Stems come from a per-word function run in Arrow batches, once per distinct word of
+a batch, so the token stream is neither shuffled nor joined.
 Lemma dictionaries are lexicons and are broadcast when their size allows.
 """
 
@@ -21,9 +19,8 @@ from wordloom.sources.lexicons import bounded_broadcast
 
 
 def stem_tokens(tokens: DataFrame) -> DataFrame:
-    """Add ``stem``: the Porter stem of ``word``, computed once per distinct word."""
-    vocab = tokens.select("word").distinct().withColumn("stem", stem_column("word"))
-    return tokens.join(vocab, "word").select(*tokens.columns, "stem")
+    """Add ``stem``: the Porter stem of ``word``."""
+    return tokens.withColumn("stem", stem_column("word"))
 
 
 def stem_documents(docs: DataFrame, stop_words: DataFrame,

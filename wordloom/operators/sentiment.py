@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.functions import text as tx
 from wordloom.operators.tokens import remove_stop_words
 from wordloom.sources.lexicons import bounded_broadcast
 
@@ -72,7 +73,7 @@ def document_sentiment(tokens: DataFrame, sentiment_words: DataFrame, *keep: str
 def daily_sentiment_trend(scored: DataFrame) -> DataFrame:
     """``(day, positive, negative, neutral, mean_score)`` from per-post scores with ``created_at``."""
     return (scored.where(F.col("created_at").isNotNull())
-            .groupBy(F.to_date("created_at").alias("day"))
+            .groupBy(tx.utc_day("created_at").alias("day"))
             .agg(F.count_if(F.col("overall_class") == "positive").alias("positive"),
                  F.count_if(F.col("overall_class") == "negative").alias("negative"),
                  F.count_if(F.col("overall_class") == "neutral").alias("neutral"),
@@ -87,7 +88,7 @@ def sentiment_by_language(scored: DataFrame) -> DataFrame:
     is its own group; posts without ``created_at`` are left out.
     """
     return (scored.where(F.col("created_at").isNotNull())
-            .groupBy(F.to_date("created_at").alias("day"), F.lower(F.trim("lang")).alias("lang"))
+            .groupBy(tx.utc_day("created_at").alias("day"), F.lower(F.trim("lang")).alias("lang"))
             .agg(F.count_if(F.col("overall_class") == "positive").alias("positive"),
                  F.count_if(F.col("overall_class") == "negative").alias("negative"),
                  F.count_if(F.col("overall_class") == "neutral").alias("neutral"),

@@ -33,7 +33,9 @@ def segment_sentences(docs: DataFrame) -> DataFrame:
     paragraph is its last sentence. Sentences are squished, empty ones dropped,
     and ``sentence_id`` counts from 1 over the whole post.
     """
-    trimmed = F.regexp_replace(F.col("text"), r"(?U)^\s+|\s+$", "")
+    # As one break each, so that a single one opens no paragraph.
+    unix_breaks = F.replace(F.col("text"), F.lit("\r\n"), F.lit("\n"))
+    trimmed = F.regexp_replace(unix_breaks, r"(?U)^\s+|\s+$", "")
     paragraphs = F.split(trimmed, PARAGRAPH_BREAK)
     per_paragraph = F.transform(paragraphs, lambda p, i: F.transform(
         F.filter(F.transform(F.split(p, SENTENCE_BREAK), lambda s: tx.squish(s)), lambda s: s != ""),

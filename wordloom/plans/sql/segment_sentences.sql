@@ -3,7 +3,7 @@ WITH cur AS (
   QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY ingested_at DESC) = 1
 ),
 tr AS (
-  SELECT post_id AS doc_id, regexp_replace(text, '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g') AS t
+  SELECT post_id AS doc_id, regexp_replace(replace(text, chr(13) || chr(10), chr(10)), '^[\s\x{0B}\x{85}\p{Z}]+|[\s\x{0B}\x{85}\p{Z}]+$', '', 'g') AS t
   FROM cur WHERE text IS NOT NULL AND regexp_matches(text, '[^\s\x{0B}\x{85}\p{Z}]')
 ),
 par AS (
