@@ -7,11 +7,13 @@ three leaves, so a piece of n symbols takes n log n steps, however long it is.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import lru_cache
-from itertools import chain
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,23 +21,23 @@ from wordloom.llm.texts import TEXTS_AT_ONCE, text_blocks
 from wordloom.llm.tokenizer_files import byte_characters, read_tokenizer
 
 #: Pieces whose ids a worker keeps; when full, it starts anew.
-PIECES_KEPT = 150_000
+PIECES_KEPT = 400_000
 _NO_PAIR = 1 << 62
 
 
-class PairMerger(dict):
-    """Maps pieces to their token ids.
+class PairMerger:
+    """Encodes pieces, each once, and puts texts together from the ids that it keeps.
 
-    An unseen piece gets an empty list at once; ``merge_unseen`` fills all such lists
-    together, one numpy row and one segment tree for each piece.
+    ``numbers`` numbers the pieces in the order of their first use. Piece k has the
+    ``sizes[k]`` token ids from ``starts[k]`` on in ``kept``.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         self.file = read_tokenizer(path)
         ids = self.file.vocabulary
-        self.tokens = {i: token for token, i in (*ids.items(), *self.file.special.items())}
-        self.base = max(self.tokens) + 1
+        tokens = {i: token for token, i in (*ids.items(), *self.file.special.items())}
+        self.base = max(tokens) + 1
+        self.tokens = pa.array(map(tokens.get, range(self.base)), pa.string())
         pairs = np.array([ids[a] * self.base + ids[b] for a, b in self.file.merges])
         self.rank_of_pair = np.argsort(pairs, kind="stable")
         self.pairs = pairs[self.rank_of_pair]
@@ -43,33 +45,42 @@ class PairMerger(dict):
         shown = byte_characters()
         self.byte_ids = np.array([ids[c] for c in shown])
         self.last_byte_ids = np.array([ids[c + self.file.word_end] for c in shown])
-        self.unseen: list[tuple[str, list[int]]] = []
+        self.forget()
 
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self[piece] = []
-        self.unseen.append((piece, ids))
-        return ids
+    def forget(self) -> None:
+        """Keep the special tokens only; their keys are their ids, so no piece equals one."""
+        self.numbers: defaultdict[str | int, int] = defaultdict(count().__next__)
+        self.kept = np.array([*self.file.special.values()], np.int32)
+        self.sizes = np.ones(len(self.kept), np.int64)
+        self.starts = np.array([*map(self.numbers.__getitem__, self.kept.tolist())], np.int64)
 
     def merge_unseen(self) -> None:
-        encoded = [piece.encode() for piece, _ in self.unseen]
+        """Merge the pieces numbered since the last call, one numpy row and one segment tree for each."""
+        n_unseen = len(self.numbers) - len(self.sizes)
+        if not n_unseen:
+            return
+        encoded = [piece.encode() for piece in islice(reversed(self.numbers), n_unseen)][::-1]
         lengths = np.array([*map(len, encoded)], np.int64)
         widths = np.maximum(2, 1 << np.ceil(np.log2(np.maximum(lengths, 1))).astype(np.int64))
         content = np.frombuffer(b"".join(encoded), np.uint8)
-        starts = np.cumsum(lengths) - lengths
+        first_bytes = np.cumsum(lengths) - lengths
+        sizes, starts, kept, n_kept = np.zeros_like(lengths), np.zeros_like(lengths), [self.kept], len(self.kept)
         for width in np.unique(widths):
             rows = np.flatnonzero(widths == width)
             places = np.arange(width + 1)
             inside = places < lengths[rows, None]
             symbols = np.full(inside.shape, -1)
-            symbols[inside] = self.byte_ids[content[(starts[rows, None] + places)[inside]]]
+            symbols[inside] = self.byte_ids[content[(first_bytes[rows, None] + places)[inside]]]
             last = lengths[rows] - 1
-            symbols[np.arange(len(rows)), last] = self.last_byte_ids[content[starts[rows] + last]]
+            symbols[np.arange(len(rows)), last] = self.last_byte_ids[content[first_bytes[rows] + last]]
             self.merge(symbols)
             left = symbols >= 0
-            ids, ends = symbols[left].tolist(), np.cumsum(left.sum(axis=1)).tolist()
-            for row, start, end in zip(rows.tolist(), [0, *ends], ends):
-                self.unseen[row][1].extend(ids[start:end])
-        self.unseen = []
+            sizes[rows] = left.sum(axis=1)
+            starts[rows] = n_kept + np.cumsum(sizes[rows]) - sizes[rows]
+            kept.append(symbols[left].astype(np.int32))
+            n_kept += len(kept[-1])
+        self.kept = np.concatenate(kept)
+        self.sizes, self.starts = np.append(self.sizes, sizes), np.append(self.starts, starts)
 
     def leaf(self, left: np.ndarray, right: np.ndarray, place: np.ndarray, width: int) -> np.ndarray:
         """rank * width + place of each pair, so the smallest is the leftmost of the lowest rank."""
@@ -120,19 +131,30 @@ class PairMerger(dict):
                 tree[rows, nodes] = np.minimum(tree[rows, 2 * nodes], tree[rows, 2 * nodes + 1])
             rows = rows[tree[rows, 1] != _NO_PAIR]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> pa.ListArray:
         """The token ids of each text."""
-        if len(self) > PIECES_KEPT:
-            self.clear()
-        found = [[ids for k, part in enumerate(self.file.parts(text))
-                  for ids in ([[self.file.special[part]]] if k % 2 else map(self.__getitem__, self.file.pieces(part)))]
-                 for text in texts]
+        if len(self.numbers) > PIECES_KEPT:
+            self.forget()
+        number, n_pieces = self.numbers.__getitem__, [0]
+        found: list[int] = []
+        for text in texts:
+            for k, part in enumerate(self.file.parts(text)):
+                found += map(number, [self.file.special[part]] if k % 2 else self.file.pieces(part))
+            n_pieces.append(len(found))
         self.merge_unseen()
-        return [[*chain.from_iterable(ids)] for ids in found]
+        pieces = np.array(found, np.int64)
+        sizes = self.sizes[pieces]
+        ends = np.cumsum(np.append(0, sizes))
+        ids = self.kept[np.repeat(self.starts[pieces] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return pa.ListArray.from_arrays(pa.array(ends[n_pieces], pa.int32()), pa.array(ids))
 
-    def decode(self, ids: list[int]) -> str:
-        """The tokens as the vocabulary writes them, joined by spaces."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The tokens of each list as the vocabulary writes them, joined by spaces."""
+        tokens = self.tokens.take(ids.flatten())
+        if tokens.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens), " ")
 
 
 @lru_cache(maxsize=2)
@@ -149,9 +171,7 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", into: str = "to
     """
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoded = [np.array(ids, np.int32) for block in text_blocks(texts) for ids in merger(path).encode(block)]
-        ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *encoded])))
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *map(merger(path).encode, text_blocks(texts))])
 
     return docs.withColumn(into, encode(text))
 
@@ -164,8 +184,7 @@ def decode_ids(docs: DataFrame, path: str, ids: str = "token_ids", into: str = "
     """
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        parts = [pa.array([merger(path).decode(own or []) for own in column.slice(start, TEXTS_AT_ONCE).to_pylist()], pa.string())
-                 for start in range(0, len(column), TEXTS_AT_ONCE)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+        blocks = (column.slice(start, TEXTS_AT_ONCE) for start in range(0, len(column), TEXTS_AT_ONCE))
+        return pa.concat_arrays([pa.array([], pa.string()), *map(merger(path).decode, blocks)])
 
     return docs.withColumn(into, decode(ids))
