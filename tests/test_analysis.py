@@ -105,6 +105,24 @@ def test_entity_tags_take_longest_phrase(spark):
     assert summary == {1: "Erin/B-PER, Apache/B-MISC, License/I-MISC", 2: "", 3: ""}
 
 
+def test_long_phrases_do_not_multiply_rows(spark):
+    words = [f"w{k}" for k in range(50)]
+    docs = spark.createDataFrame([(1, " ".join(["w0", *words, "w0", "w1"])), (2, None)], "doc_id long, text string")
+    phrases = spark.createDataFrame([(" ".join(words), "ORG"), ("w0 w1", "LOC"), ("w1 w2 w3", "PER")],
+                                    "phrase string, entity string")
+    tagged = en.tagged_documents(docs, phrases)
+    labels = [r["entity"] for r in en.tag_entities(docs, phrases).orderBy("pos").collect()]
+    assert labels == ["O", "B-ORG", *["I-ORG"] * 49, "B-LOC", "I-LOC"]
+    assert {r["doc_id"]: r["n"] for r in tagged.select("doc_id", F.size("tokens").alias("n")).collect()} == {1: 53, 2: 0}
+    assert (sorted(en.summarize_entities(tagged).collect())
+            == sorted(en.entity_summary(docs, en.tag_entities(docs, phrases)).collect()))
+
+
+def test_entity_summary_reads_posts_once(spark):
+    plan = aq.entity_summary(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("posts.parquet") == 1
+
+
 def _greedy(tokens, phrases):
     longest = max(len(p.split(" ")) for p, _ in phrases)
     types = {}

@@ -1,9 +1,9 @@
 """Entities: gazetteer mentions, name replacement, name review and phrase tagging.
 
 Gazetteers and name lists are lexicons and are broadcast after a size check.
-Phrase tagging is an equi join of every document's n-grams (n up to the
-longest phrase) with the phrase table, followed by a leftmost-longest choice of
-spans inside each document, which is one bounded group (a single post).
+Phrase tagging joins each word with the phrases that it begins, then compares the
+rest of those phrases and picks the leftmost-longest spans inside each document,
+which is one bounded group (a single post).
 
 Dictionary name replacement is no privacy guarantee: ordinary words that are
 names are replaced too, and unlisted names stay.
@@ -65,58 +65,71 @@ def find_names(docs: DataFrame, person_names: DataFrame) -> DataFrame:
             .select("doc_id", F.col("pos").cast("int").alias("pos"), "token"))
 
 
-def phrase_table(entity_phrases: DataFrame) -> DataFrame:
-    """``(phrase, n_words, entity)``: one type per phrase, the alphabetically first."""
-    return (entity_phrases.groupBy("phrase").agg(F.min("entity").alias("entity"))
-            .withColumn("n_words", F.size(F.split("phrase", " "))))
+def phrases_by_first_word(entity_phrases: DataFrame) -> DataFrame:
+    """``(term, phrases)``: each first word's phrases, longest first.
 
-
-def _ngrams(tokens, max_n: int):
-    """All n-grams of an array for n in 1..max_n as struct(pos, n, text)."""
-    size = F.size(tokens)
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.lit(max_n)), lambda n: F.transform(
-        F.filter(F.sequence(F.lit(0), F.greatest(size - n, F.lit(0))), lambda i: i + n <= size),
-        lambda i: F.struct(i.alias("pos"), n.alias("n"),
-                           F.array_join(F.slice(tokens, i + 1, n), " ").alias("text")))))
+    A phrase listed with several types has the alphabetically first one.
+    """
+    words = F.split("phrase", " ")
+    return (entity_phrases.where(F.col("phrase").isNotNull()).groupBy("phrase").agg(F.min("entity").alias("entity"))
+            .select(F.struct(F.size(words).alias("n"), words.alias("words"), "entity").alias("p"))
+            .groupBy(F.col("p.words")[0].alias("term"))
+            .agg(F.sort_array(F.collect_list("p"), asc=False).alias("phrases")))
 
 
-def tag_entities(docs: DataFrame, entity_phrases: DataFrame) -> DataFrame:
-    """``(doc_id, pos, term, entity)`` for every case-kept word token.
+def tagged_documents(docs: DataFrame, entity_phrases: DataFrame) -> DataFrame:
+    """``(doc_id, tokens)``: every document's case-kept words as ``(pos, term, entity)``, in order.
 
     Scanning left to right, at each token not yet covered the matching phrase
     with most words wins; its tokens get ``B-TYPE`` then ``I-TYPE``, and every
-    other token gets ``O``.
+    other token gets ``O``. A document without words has an empty array.
     """
-    phrases = phrase_table(entity_phrases)
-    max_n = phrases.agg(F.max("n_words")).first()[0] or 0
-    arrays = docs.select("doc_id", tx.cased_words("text").alias("_toks"))
-    tokens = arrays.select("doc_id", F.posexplode_outer("_toks").alias("pos", "term")) \
-        .where(F.col("pos").isNotNull()).select("doc_id", F.col("pos").cast("int").alias("pos"), "term")
-    if max_n == 0:
-        return tokens.withColumn("entity", F.lit("O"))
-    grams = (arrays.select("doc_id", F.explode_outer(_ngrams(F.col("_toks"), max_n)).alias("g"))
-             .where(F.col("g").isNotNull()))
-    matches = grams.join(bounded_broadcast(phrases), F.col("g.text") == F.col("phrase")) \
-        .select("doc_id", F.struct(F.col("g.pos").alias("pos"), (-F.col("g.n")).alias("neg_n"),
-                                   F.col("g.n").alias("n"), "entity").alias("m"))
-    state0 = F.struct(F.lit(0).alias("end"),
-                      F.array().cast("array<struct<pos:int,n:int,entity:string>>").alias("spans"))
-    spans = (matches.groupBy("doc_id").agg(F.array_sort(F.collect_list("m")).alias("_c"))
-             .select("doc_id", F.aggregate(
-                 "_c", state0,
-                 lambda acc, m: F.when(m["pos"] >= acc["end"], F.struct(
-                     (m["pos"] + m["n"]).alias("end"),
-                     F.concat(acc["spans"], F.array(F.struct(
-                         m["pos"].alias("pos"), m["n"].alias("n"), m["entity"].alias("entity"))))
-                     .alias("spans"))).otherwise(acc))["spans"].alias("spans")))
-    labels = (spans.select("doc_id", F.explode("spans").alias("s"))
-              .select("doc_id", F.posexplode(F.sequence(F.lit(0), F.col("s.n") - 1)).alias("j", "_off"),
-                      "s")
-              .select("doc_id", (F.col("s.pos") + F.col("j")).cast("int").alias("pos"),
-                      F.concat(F.when(F.col("j") == 0, "B-").otherwise("I-"), F.col("s.entity"))
-                      .alias("label")))
-    return (tokens.join(labels, ["doc_id", "pos"], "left")
-            .select("doc_id", "pos", "term", F.coalesce("label", F.lit("O")).alias("entity")))
+    words = docs.select("doc_id", F.posexplode_outer(tx.cased_words("text")).alias("pos", "term"))
+    token = F.when(F.col("pos").isNotNull(), F.struct("pos", "term", "phrases"))
+    # ``_t`` stays a column beside each expression that looks into it, so Spark builds it once per document.
+    arrays = (words.join(bounded_broadcast(phrases_by_first_word(entity_phrases)), "term", "left")
+              .groupBy("doc_id").agg(F.array_sort(F.collect_list(token)).alias("_t")))
+
+    def longest_match(start):
+        here = F.filter(start["phrases"], lambda p: F.transform(
+            F.slice("_t", start["pos"] + 1, p["n"]), lambda t: t["term"]) == p["words"])
+        return F.struct(start["pos"].alias("pos"), F.get(here, F.lit(0)).alias("p"))
+
+    starts = F.filter("_t", lambda t: t["phrases"].isNotNull())
+    matches = F.filter(F.transform(starts, longest_match), lambda m: m["p"].isNotNull())
+    nothing = F.struct(F.lit(0).alias("end"),
+                       F.array().cast("array<struct<after:int,pos:int,n:int,entity:string>>").alias("spans"))
+
+    def with_span(state, pos, n, entity):
+        span = F.struct(state["end"].alias("after"), pos.alias("pos"), n.alias("n"), entity.alias("entity"))
+        return F.struct((pos + n).alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+    spans = F.aggregate(
+        matches, nothing,
+        lambda state, m: F.when(m["pos"] >= state["end"], with_span(state, m["pos"], m["p"]["n"], m["p"]["entity"]))
+        .otherwise(state),
+        lambda state: with_span(state, F.size("_t"), F.lit(0), F.lit(None).cast("string"))["spans"])
+
+    def labelled(start, size, label):
+        return F.transform(F.slice("_t", start + 1, size), lambda t, k: F.struct(
+            t["pos"].alias("pos"), t["term"].alias("term"), label(k).alias("entity")))
+
+    tokens = F.flatten(F.transform("_spans", lambda s: F.concat(
+        labelled(s["after"], s["pos"] - s["after"], lambda k: F.lit("O")),
+        labelled(s["pos"], s["n"], lambda k: F.concat(F.when(k == 0, "B-").otherwise("I-"), s["entity"])))))
+    return arrays.withColumn("_spans", spans).select("doc_id", tokens.alias("tokens"))
+
+
+def tag_entities(docs: DataFrame, entity_phrases: DataFrame) -> DataFrame:
+    """``(doc_id, pos, term, entity)`` for every token of ``tagged_documents``."""
+    return tagged_documents(docs, entity_phrases).select("doc_id", F.inline("tokens"))
+
+
+def summarize_entities(tagged: DataFrame) -> DataFrame:
+    """``(doc_id, summary)`` of ``tagged_documents``, as ``entity_summary`` writes it."""
+    found = F.filter("tokens", lambda t: t["entity"] != "O")
+    return tagged.select("doc_id", F.array_join(
+        F.transform(found, lambda t: F.concat_ws("/", t["term"], t["entity"])), ", ").alias("summary"))
 
 
 def entity_summary(docs: DataFrame, token_entities: DataFrame) -> DataFrame:

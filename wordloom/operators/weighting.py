@@ -16,16 +16,22 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.config import checkpoint_dir
+from wordloom.operators.tokens import word_arrays
+from wordloom.sources.lexicons import bounded_broadcast
+
 
 def tf_idf(counts: DataFrame, n_docs: int | Column, doc_col: str = "doc_id",
-           term_col: str = "word", count_col: str = "n", log_base: float = math.e) -> DataFrame:
+           term_col: str = "word", count_col: str = "n", log_base: float = math.e,
+           frequencies: DataFrame | None = None) -> DataFrame:
     """Add ``tf``, ``idf`` and ``tf_idf`` to ``(doc, term, n)`` counts.
 
     ``tf = n / total n of the document``, ``idf = log(n_docs / df)`` in ``log_base``,
     where ``df`` is the number of documents containing the term. ``n_docs`` is a
-    number or a one-value column such as a scalar subquery.
+    number or a one-value column such as a scalar subquery. When ``counts`` holds only
+    part of the documents, ``frequencies`` gives ``(term, _df)`` of the whole corpus.
     """
-    df_terms = counts.groupBy(term_col).agg(F.count(F.lit(1)).alias("_df"))
+    df_terms = frequencies if frequencies is not None else counts.groupBy(term_col).agg(F.count(F.lit(1)).alias("_df"))
     doc_total = F.sum(count_col).over(Window.partitionBy(doc_col))
     n = n_docs if isinstance(n_docs, Column) else F.lit(n_docs)
     idf = F.log(n.cast("double") / F.col("_df"))
@@ -48,6 +54,24 @@ def keyword_scores(bag: DataFrame) -> DataFrame:
     return tf_idf(bag, n_docs).select("doc_id", "word", "n", "tf", "idf", "tf_idf")
 
 
+def keyword_scores_of(bag: DataFrame, docs: DataFrame) -> DataFrame:
+    """``keyword_scores`` over all of ``docs`` for a ``bag`` that holds some of them.
+
+    Document frequencies are counted for the bag's words only, so just those words'
+    counts are stored, however large the corpus is. An empty word stands in every
+    document that has words, and its frequency is the number of such documents.
+    """
+    every = F.array(F.lit(""))
+    words = word_arrays(docs).select(F.explode_outer(
+        F.when(F.size("words") > 0, F.concat(every, F.array_distinct("words")))).alias("word"))
+    wanted = bag.select("word").union(bag.sparkSession.createDataFrame([("",)], "word string")).distinct()
+    checkpoint_dir(bag.sparkSession)
+    frequencies = (words.join(bounded_broadcast(wanted), "word", "left_semi")
+                   .groupBy("word").agg(F.count(F.lit(1)).alias("_df")).checkpoint())
+    n_docs = frequencies.where("word = ''").select("_df").scalar()
+    return tf_idf(bag, n_docs, frequencies=frequencies).select("doc_id", "word", "n", "tf", "idf", "tf_idf")
+
+
 def pair_counts(pairs: DataFrame) -> DataFrame:
     """``(doc_id, bigram, n)``: occurrences of each word pair ``(doc_id, ngram)`` per document."""
     return pairs.groupBy("doc_id", F.col("ngram").alias("bigram")).agg(F.count(F.lit(1)).alias("n"))

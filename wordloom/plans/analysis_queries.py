@@ -96,8 +96,7 @@ def token_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = docs(spark, tables_dir)
-    return en.entity_summary(d, en.tag_entities(d, table(spark, tables_dir, "entity_phrases")))
+    return en.summarize_entities(en.tagged_documents(docs(spark, tables_dir), table(spark, tables_dir, "entity_phrases")))
 
 
 def anonymized_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

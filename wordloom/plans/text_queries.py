@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wordloom.operators import frequency as fq
 from wordloom.operators import profile as pf
 from wordloom.operators import tokens as tk
-from wordloom.operators.weighting import keyword_scores, pair_counts, pair_scores
+from wordloom.operators.weighting import keyword_scores_of, pair_counts, pair_scores
 from wordloom.plans.corpus import docs, posts, table
 from wordloom.plans.output import stored
 from wordloom.sources.lexicons import extend_stop_words as _extend_stop_words
@@ -101,16 +101,12 @@ def approx_top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
     return fq.approx_top_words(tk.tokenize(docs(spark, tables_dir)), k)
 
 
-def keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """TF-IDF of every word of every post over the whole corpus."""
-    return keyword_scores(stored(fq.bag_of_words(tk.tokenize(docs(spark, tables_dir)))))
-
-
 def tf_idf_keywords(spark: SparkSession, tables_dir: str,
                     cutoff: int = KEYWORD_CHART_CUTOFF) -> DataFrame:
-    """Scores of the chosen posts without stop words; filters apply after scoring."""
-    scored = keywords(spark, tables_dir).where(F.col("doc_id") < cutoff)
-    return tk.remove_stop_words(scored, table(spark, tables_dir, "stop_words"))
+    """Scores of the chosen posts' words over the whole corpus, without stop words."""
+    corpus = docs(spark, tables_dir)
+    chosen = stored(fq.bag_of_words(tk.tokenize(corpus.where(F.col("doc_id") < cutoff))))
+    return tk.remove_stop_words(keyword_scores_of(chosen, corpus), table(spark, tables_dir, "stop_words"))
 
 
 def bigram_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
