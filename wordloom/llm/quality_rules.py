@@ -12,7 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.config import checkpoint_dir
 from wordloom.llm.texts import text_function
+from wordloom.sources.lexicons import bounded_broadcast
 
 SPACE_CHARACTERS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -21,6 +23,8 @@ WINDOW = 5
 MAX_HOST_FAILURE_RATE = 0.5
 #: A document fails with more symbols than this for each character in its words.
 MAX_SYMBOL_SHARE = 0.1
+#: More hosts than this are joined by a shuffle instead of a broadcast; the result is the same.
+MAX_BROADCAST_HOSTS = 200_000
 
 
 def repeated_words(words: list[bytes], size: int = WINDOW) -> int:
@@ -66,8 +70,10 @@ def host_verdicts(judged: DataFrame, host: str, failed: str) -> DataFrame:
 
     The prior's mean and weight come from the hosts' rates by the method of moments,
     in one aggregation over the hosts. With one host, or equal rates everywhere, each
-    host takes the common rate. Documents without a host form no host.
+    host takes the common rate. Documents without a host form no host. The result is
+    stored in the checkpoint folder, so the texts behind it are read once.
     """
+    checkpoint_dir(judged.sparkSession)
     hosts = (judged.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host"))
              .agg(F.count(F.lit(1)).alias("n_docs"), F.sum(F.col(failed).cast("long")).alias("n_failed")))
     rate = F.col("n_failed") / F.col("n_docs")
@@ -79,16 +85,18 @@ def host_verdicts(judged: DataFrame, host: str, failed: str) -> DataFrame:
     shrunk = (F.col("n_failed") + F.col("mean") * weight) / (F.col("n_docs") + weight)
     return (hosts.crossJoin(F.broadcast(prior))  # one row
             .select("host", "n_docs", "n_failed", shrunk.alias("failure_rate"))
-            .withColumn("host_kept", F.col("failure_rate") <= MAX_HOST_FAILURE_RATE))
+            .withColumn("host_kept", F.col("failure_rate") <= MAX_HOST_FAILURE_RATE).checkpoint())
 
 
 def judge_counts(counted: DataFrame, hosts: DataFrame, host: str, counts: str) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows that hold a document's rule counts.
 
     ``hosts`` comes from ``host_verdicts``. A document is kept if it passes every rule
-    and its host is kept; without a host, its own rules decide.
+    and its host is kept; without a host, its own rules decide. Up to a checked number
+    of hosts are broadcast, so a host with most of the documents stays spread over tasks.
     """
-    verdicts = hosts.select(F.col("host").alias("_host"), F.col("host_kept").alias("_host_kept"))
+    verdicts = bounded_broadcast(hosts.select(F.col("host").alias("_host"), F.col("host_kept").alias("_host_kept")),
+                                 MAX_BROADCAST_HOSTS)
     kept = ~rule_failed(counts) & F.coalesce("_host_kept", F.lit(True))
     return (counted.join(verdicts, F.col(host) == F.col("_host"), "left")
             .withColumns({"base_failed": base_failed(counts), "kept": kept}).drop("_host", "_host_kept"))
