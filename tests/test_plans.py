@@ -25,7 +25,7 @@ def test_long_stop_list_is_the_broadcast_side(spark, monkeypatch):
 
 
 def test_token_path_has_no_python(spark):
-    for name in ("tokenize_words", "bag_of_words", "keywords", "stopless_documents"):
+    for name in ("tokenize_words", "bag_of_words", "tf_idf_keywords", "stopless_documents"):
         text = plan(getattr(tq, name)(spark, tables_dir("sf0.001")))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 

@@ -8,6 +8,8 @@ the exchange, so even a corpus-wide ranking moves only k rows per task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,19 +79,21 @@ def user_top_words(tokens: DataFrame, stop_words: DataFrame, k: int = 10,
             .select("user_handle", "word", "n", "rank"))
 
 
-def approx_vocabulary_size(tokens_with_lang: DataFrame, sketch_bits: int = 14) -> DataFrame:
+def approx_vocabulary_size(tokens_with_lang: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``(lang, distinct_words)``: HyperLogLog++ distinct counts per language and overall.
 
     ``lang`` is trimmed and lower-cased (null is its own group); one extra row has
-    lang ``all``. A sketch of ``2 ** sketch_bits`` registers has a relative standard
-    deviation of about 1% at 14 bits; sketches merge map-side, so memory is fixed per
-    group, and the total merges the languages' sketches instead of reading the words again.
+    lang ``all``. Without words there are no rows. Sketches are large enough for a relative
+    standard deviation of ``rsd``. They merge map-side, so memory is fixed per group, and the
+    total merges the languages' sketches instead of reading the words again.
     """
+    sketch_bits = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
     t = tokens_with_lang.withColumn("lang", F.lower(F.trim("lang")))
     sketches = t.groupBy("lang").agg(F.hll_sketch_agg("word", F.lit(sketch_bits)).alias("_sketch"))
     overall = sketches.agg(F.hll_union_agg("_sketch").alias("_sketch")).select(F.lit("all").alias("lang"), "_sketch")
     return (sketches.unionByName(overall)
-            .select("lang", F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("bigint").alias("distinct_words")))
+            .select("lang", F.hll_sketch_estimate("_sketch").cast("bigint").alias("distinct_words"))
+            .where("distinct_words > 0"))
 
 
 def approx_top_words(tokens: DataFrame, k: int = 100) -> DataFrame:
