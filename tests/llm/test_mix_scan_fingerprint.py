@@ -44,6 +44,15 @@ def test_notices_are_found_wherever_they_stand(spark):
     assert not any(found[i] for i in range(len(notices), len(texts)))
 
 
+def test_short_notices_are_found_in_long_texts(spark):
+    notices = {"two": "Some rights", "three": "All rights reserved.", "four": "Free for any use"}
+    texts = [f"{prose(1, 300)} (c) all RIGHTS reserved, some rights\n{prose(2, 50)}", "All rights reserved", "free for any", "for any use free"]
+    found = [r["notices"] for r in license_scan.add_notices(table(spark, texts), notices).orderBy("doc_id").collect()]
+    assert [[tuple(m) for m in own] for own in found] == [
+        [("three", 1, 301, 303), ("two", 1, 304, 305)], [("three", 1, 0, 2)], [], []]
+    assert [m["notice"] for m in license_scan.NoticeIndex(license_scan.NOTICES).find(texts[0])] == ["all-rights-reserved"]
+
+
 def shared_places(a, b):
     a, b = map(order_minhash.order_minhash, (a, b))
     return sum(a[i:i + 8] == b[i:i + 8] for i in range(0, len(a), 8)) / order_minhash.PLACES

@@ -5,6 +5,7 @@ given length lies whole in one of them. Windows that share a MinHash band with a
 notice retrieve it. The number of bands follows from the least similarity that such a
 window can have, so a notice is missed with a probability of at most ``MISS``. Each
 notice retrieved is then checked: enough of its own shingles must stand in the window.
+Short notices, of which no shingle may be missing, are looked up as phrases.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from wordloom.llm.texts import text_function
 
 #: Wording of common licence notices.
 NOTICES = {
+    "all-rights-reserved": "All rights reserved.",
     "apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "apache-2.0-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                          "except in compliance with the License. You may obtain a copy of the License at",
@@ -47,15 +49,17 @@ MISS = 1e-4
 #: Words keep inner dots and hyphens, as in version numbers; case and other punctuation are ignored.
 WORD = re.compile(rb"[a-z0-9\x80-\xff]+(?:[.-][a-z0-9\x80-\xff]+)*")
 _FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+_LOW_BITS = np.uint64((1 << 20) - 1)
 
 
-def shingles(text: str) -> np.ndarray:
-    """Hashes of the text's word shingles in order; a shorter text is one shingle."""
-    words = np.array([*map(xxhash.xxh64_intdigest, WORD.findall(text.encode().lower()))], np.uint64)
-    if not len(words):
-        return words
-    n, hashes = max(1, len(words) - SHINGLE_WORDS + 1), np.uint64(0)
-    for k in range(min(SHINGLE_WORDS, len(words))):
+def word_hashes(text: str) -> np.ndarray:
+    return np.array([*map(xxhash.xxh64_intdigest, WORD.findall(text.encode().lower()))], np.uint64)
+
+
+def shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words in order; fewer words have none."""
+    n, hashes = max(0, len(words) - size + 1), np.uint64(0)
+    for k in range(size):
         hashes = hashes * _FACTOR + words[k:k + n]
     hashes = (hashes ^ (hashes >> np.uint64(32))) * _MIX
     return hashes ^ (hashes >> np.uint64(32))
@@ -74,38 +78,67 @@ def window_minima(banded: np.ndarray, step: int) -> np.ndarray:
     return np.minimum(low, np.concatenate([low[:, 1:], low[:, -1:]], axis=1))
 
 
+def possible_hashes(values: np.ndarray) -> np.ndarray:
+    """A table over the low bits of hashes that rules out most others."""
+    possible = np.zeros(1 << 20, bool)
+    possible[values & _LOW_BITS] = True
+    return possible
+
+
 class NoticeIndex:
-    """Band tables over the notices, one for each size of window."""
+    """Phrases by their first shingle, and band tables over longer notices, one for each size of window.
+
+    A notice of which no shingle may be missing is a phrase. Those of fewer than
+    ``SHINGLE_WORDS`` words are one shingle of their own length.
+    """
 
     def __init__(self, notices: Mapping[str, str]):
-        self.notices = {name: np.unique(shingles(text)) for name, text in notices.items()}
+        self.notices: dict[str, np.ndarray] = {}
+        self.phrases: dict[int, dict[int, list[tuple[str, np.ndarray]]]] = {}
         self.tables: dict[int, tuple[int, np.ndarray, np.ndarray, list[str]]] = {}
         by_step: dict[int, list[str]] = {}
-        for name, own in self.notices.items():
-            if len(own):
+        for name, text in notices.items():
+            words = word_hashes(text)
+            size = min(SHINGLE_WORDS, len(words))
+            if not size:
+                continue
+            in_order = shingles(words, size)
+            own = self.notices[name] = np.unique(in_order)
+            if math.ceil(MIN_CONTAINMENT * len(own)) == len(own):
+                self.phrases.setdefault(size, {}).setdefault(int(in_order[0]), []).append((name, in_order))
+            else:
                 by_step.setdefault(1 << (len(own) - 1).bit_length(), []).append(name)
+        self.first = {size: possible_hashes(np.array([*phrases], np.uint64)) for size, phrases in self.phrases.items()}
         for step, names in by_step.items():
             shared = [math.ceil(MIN_CONTAINMENT * len(self.notices[name])) for name in names]
             least = min(s / (2 * step + len(self.notices[name]) - s) for s, name in zip(shared, names))
-            bands = 1 if least >= 1 else math.ceil(math.log(MISS) / math.log(1 - least))
-            values = np.concatenate([in_bands(self.notices[name], bands).min(axis=1) for name in names])
-            possible = np.zeros(1 << 16, bool)
-            possible[values >> np.uint64(48)] = True
-            self.tables[step] = bands, possible, values.reshape(len(names), bands), names
+            bands = math.ceil(math.log(MISS) / math.log(1 - least))
+            values = np.array([in_bands(self.notices[name], bands).min(axis=1) for name in names])
+            self.tables[step] = bands, possible_hashes(values), values, names
 
     def find(self, text: str) -> list[dict]:
-        """Notices in a text, each with its containment and its first and last shingle's place in words."""
-        hashes = shingles(text)
+        """Notices in a text, each with its containment and the places of its first and last word found."""
+        words = word_hashes(text)
         best: dict[tuple[str, int], dict] = {}
-        if not len(hashes):
-            return []
-        banded = in_bands(hashes, max((bands for bands, *_ in self.tables.values()), default=0))
+        for size, phrases in self.phrases.items():
+            hashes = shingles(words, size)
+            for start in np.flatnonzero(self.first[size][hashes & _LOW_BITS]).tolist():
+                for name, phrase in phrases.get(int(hashes[start]), ()):
+                    if np.array_equal(hashes[start:start + len(phrase)], phrase):
+                        best[name, start] = {"notice": name, "containment": 1.0, "first_word": start,
+                                             "last_word": start + len(phrase) + size - 2}
+        hashes = shingles(words, SHINGLE_WORDS)
+        if len(hashes) and self.tables:
+            self._find_long(hashes, best)
+        return sorted(best.values(), key=lambda m: (m["first_word"], m["notice"]))
+
+    def _find_long(self, hashes: np.ndarray, best: dict[tuple[str, int], dict]) -> None:
+        banded = in_bands(hashes, max(bands for bands, *_ in self.tables.values()))
         for step, (bands, possible, values, names) in self.tables.items():
             low = window_minima(banded[:bands], step)
-            windows = np.flatnonzero(possible[low >> np.uint64(48)].any(axis=0))
-            for window in windows:
-                for name in (n for n, own in zip(names, values) if (low[:, window] == own).any()):
-                    start = int(window) * step
+            for window in np.flatnonzero(possible[low & _LOW_BITS].any(axis=0)):
+                for k in np.flatnonzero((values == low[:, window]).any(axis=1)):
+                    name, start = names[k], int(window) * step
                     present = np.isin(hashes[start:start + 2 * step], self.notices[name])
                     containment = len(np.unique(hashes[start:start + 2 * step][present])) / len(self.notices[name])
                     if containment >= MIN_CONTAINMENT:
@@ -115,7 +148,6 @@ class NoticeIndex:
                         key = (name, match["first_word"])
                         if key not in best or best[key]["last_word"] < match["last_word"]:
                             best[key] = match
-        return sorted(best.values(), key=lambda m: (m["first_word"], m["notice"]))
 
 
 @lru_cache(maxsize=4)
