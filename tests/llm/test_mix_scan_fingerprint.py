@@ -50,7 +50,35 @@ def test_short_notices_are_found_in_long_texts(spark):
     found = [r["notices"] for r in license_scan.add_notices(table(spark, texts), notices).orderBy("doc_id").collect()]
     assert [[tuple(m) for m in own] for own in found] == [
         [("three", 1, 301, 303), ("two", 1, 304, 305)], [("three", 1, 0, 2)], [], []]
-    assert [m["notice"] for m in license_scan.NoticeIndex(license_scan.NOTICES).find(texts[0])] == ["all-rights-reserved"]
+    assert [m["notice"] for m in license_scan.NoticeIndex(license_scan.NOTICES, {}).find(texts[0])] == ["all-rights-reserved"]
+
+
+def test_usual_wordings_name_their_own_licence():
+    """The sentences are written for this test."""
+    index = license_scan.NoticeIndex(license_scan.NOTICES, license_scan.SHORT_FORMS)
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of "\
+          "the License, or (at your option) any later version."
+    for text, licence in {
+            "This project is licensed under the MIT License": "mit",
+            "This work is licensed under the GNU General Public License, version 2": "gpl-2.0",
+            "This work is licensed under the GNU General Public License, version 3": "gpl-3.0",
+            "This program is free software: " + gnu.format("General Public License", 2): "gpl-2.0",
+            "This program is free software: " + gnu.format("Lesser General Public License", 3): "lgpl-3.0",
+            "This program is free software: " + gnu.format("Affero General Public License", 3): "agpl-3.0",
+            "distributed under the terms of the GNU Lesser General Public License v2.1": "lgpl-2.1",
+            "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc-4.0",
+            "licensed under the Creative Commons Attribution-NoDerivatives 4.0 International License": "cc-by-nd-4.0",
+            "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+            "SPDX-License-Identifier: AGPL-3.0-or-later": "agpl-3.0", "dedicated to the public under CC0": "cc0-1.0",
+            "This is free and unencumbered software released into the public domain.": "unlicense"}.items():
+        found = {m["notice"].split("/")[0] for m in index.find(f"{prose(1, 90)} {text} {prose(2, 90)}")}
+        names = {licence, f"{licence}-header", f"{licence}-permission"}
+        if licence.startswith("gpl"):
+            names |= {"gpl", "gpl-header"}
+        if "GNU Lesser" in text or "GNU Affero" in text:
+            names.add(licence.partition("-")[0])
+        assert found & {licence, f"{licence}-header", f"{licence}-permission"} and found <= names, (text, found)
 
 
 def shared_places(a, b):

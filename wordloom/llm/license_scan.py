@@ -4,12 +4,14 @@ A document's word shingles are cut into overlapping windows, so that a notice of
 given length lies whole in one of them. Windows that share a MinHash band with a
 notice retrieve it. The number of bands follows from the least similarity that such a
 window can have, so a notice is missed with a probability of at most ``MISS``. Each
-notice retrieved is then checked: enough of its own shingles must stand in the window.
+notice retrieved is then checked: enough of its own shingles must stand in the window,
+and its version numbers must be the same.
 Short notices, of which no shingle may be missing, are looked up as phrases.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections.abc import Mapping
@@ -20,34 +22,16 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
+from wordloom.llm.license_wording import NOTICES, SHORT_FORMS
 from wordloom.llm.texts import text_function
 
-#: Wording of common licence notices.
-NOTICES = {
-    "all-rights-reserved": "All rights reserved.",
-    "apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "apache-2.0-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
-                         "except in compliance with the License. You may obtain a copy of the License at",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-           "that the following conditions are met:",
-    "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "cc-by-sa-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                  "General Public License as published by the Free Software Foundation",
-    "mit": "Released under the MIT License.",
-    "mit-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-                      "and associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
-
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 #: Highest probability that a notice's own window shares no band with it.
 MISS = 1e-4
 #: Words keep inner dots and hyphens, as in version numbers; case and other punctuation are ignored.
 WORD = re.compile(rb"[a-z0-9\x80-\xff]+(?:[.-][a-z0-9\x80-\xff]+)*")
+VERSION = re.compile(rb"v[0-9]+(?:\.[0-9]+)*|[0-9]+(?:\.[0-9]+)+")
 _FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _LOW_BITS = np.uint64((1 << 20) - 1)
 
@@ -56,6 +40,17 @@ def word_hashes(text: str) -> np.ndarray:
     return np.array([*map(xxhash.xxh64_intdigest, WORD.findall(text.encode().lower()))], np.uint64)
 
 
+def telling_pairs(text: str) -> np.ndarray:
+    """Hashes of the word pairs that tell a notice from those of other licences.
+
+    These are versions with the word before them, and "GNU" with the word after it, as in
+    "GNU Lesser".
+    """
+    words = WORD.findall(text.encode().lower())
+    telling = [a == b"gnu" or a in (b"version", b"v") and b[:1].isdigit() or bool(VERSION.fullmatch(b)) for a, b in zip(words, words[1:])]
+    return shingles(word_hashes(text), 2)[np.array(telling, bool)]
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hashes of all runs of ``size`` words in order; fewer words have none."""
     n, hashes = max(0, len(words) - size + 1), np.uint64(0)
@@ -86,29 +81,29 @@ def possible_hashes(values: np.ndarray) -> np.ndarray:
 
 
 class NoticeIndex:
-    """Phrases by their first shingle, and band tables over longer notices, one for each size of window.
+    """Phrases by their number of words, and band tables over longer notices, one for each size of window.
 
-    A notice of which no shingle may be missing is a phrase. Those of fewer than
-    ``SHINGLE_WORDS`` words are one shingle of their own length.
+    A notice of which no shingle may be missing is looked up as a phrase, and so are all
+    short forms. Of the short forms that begin at one word, the longest counts.
     """
 
-    def __init__(self, notices: Mapping[str, str]):
+    def __init__(self, notices: Mapping[str, str], short_forms: Mapping[str, str]):
         self.notices: dict[str, np.ndarray] = {}
-        self.phrases: dict[int, dict[int, list[tuple[str, np.ndarray]]]] = {}
+        self.telling = {name: telling_pairs(text) for name, text in notices.items()}
+        self.phrases: dict[int, dict[int, list[tuple[str, bool]]]] = {}
         self.tables: dict[int, tuple[int, np.ndarray, np.ndarray, list[str]]] = {}
         by_step: dict[int, list[str]] = {}
-        for name, text in notices.items():
+        for name, text, short in [(*n, False) for n in notices.items()] + [(*f, True) for f in short_forms.items()]:
             words = word_hashes(text)
-            size = min(SHINGLE_WORDS, len(words))
-            if not size:
-                continue
-            in_order = shingles(words, size)
-            own = self.notices[name] = np.unique(in_order)
-            if math.ceil(MIN_CONTAINMENT * len(own)) == len(own):
-                self.phrases.setdefault(size, {}).setdefault(int(in_order[0]), []).append((name, in_order))
+            own = np.unique(shingles(words, SHINGLE_WORDS))
+            if short or math.ceil(MIN_CONTAINMENT * len(own)) == len(own):
+                if len(words):
+                    whole = int(shingles(words, len(words))[0])
+                    self.phrases.setdefault(len(words), {}).setdefault(whole, []).append((name, short))
             else:
+                self.notices[name] = own
                 by_step.setdefault(1 << (len(own) - 1).bit_length(), []).append(name)
-        self.first = {size: possible_hashes(np.array([*phrases], np.uint64)) for size, phrases in self.phrases.items()}
+        self.possible = {size: possible_hashes(np.array([*phrases], np.uint64)) for size, phrases in self.phrases.items()}
         for step, names in by_step.items():
             shared = [math.ceil(MIN_CONTAINMENT * len(self.notices[name])) for name in names]
             least = min(s / (2 * step + len(self.notices[name]) - s) for s, name in zip(shared, names))
@@ -120,19 +115,18 @@ class NoticeIndex:
         """Notices in a text, each with its containment and the places of its first and last word found."""
         words = word_hashes(text)
         best: dict[tuple[str, int], dict] = {}
-        for size, phrases in self.phrases.items():
+        for size, phrases in sorted(self.phrases.items()):
             hashes = shingles(words, size)
-            for start in np.flatnonzero(self.first[size][hashes & _LOW_BITS]).tolist():
-                for name, phrase in phrases.get(int(hashes[start]), ()):
-                    if np.array_equal(hashes[start:start + len(phrase)], phrase):
-                        best[name, start] = {"notice": name, "containment": 1.0, "first_word": start,
-                                             "last_word": start + len(phrase) + size - 2}
+            for start in np.flatnonzero(self.possible[size][hashes & _LOW_BITS]).tolist():
+                for name, short in phrases.get(int(hashes[start]), ()):
+                    best["" if short else name, start] = {"notice": name, "containment": 1.0, "first_word": start,
+                                                          "last_word": start + size - 1}
         hashes = shingles(words, SHINGLE_WORDS)
         if len(hashes) and self.tables:
-            self._find_long(hashes, best)
+            self._find_long(words, hashes, best)
         return sorted(best.values(), key=lambda m: (m["first_word"], m["notice"]))
 
-    def _find_long(self, hashes: np.ndarray, best: dict[tuple[str, int], dict]) -> None:
+    def _find_long(self, words: np.ndarray, hashes: np.ndarray, best: dict[tuple[str, int], dict]) -> None:
         banded = in_bands(hashes, max(bands for bands, *_ in self.tables.values()))
         for step, (bands, possible, values, names) in self.tables.items():
             low = window_minima(banded[:bands], step)
@@ -140,9 +134,14 @@ class NoticeIndex:
                 for k in np.flatnonzero((values == low[:, window]).any(axis=1)):
                     name, start = names[k], int(window) * step
                     present = np.isin(hashes[start:start + 2 * step], self.notices[name])
-                    containment = len(np.unique(hashes[start:start + 2 * step][present])) / len(self.notices[name])
+                    n_found = len(np.unique(hashes[start:start + 2 * step][present]))
+                    containment = n_found / len(self.notices[name])
                     if containment >= MIN_CONTAINMENT:
                         places = np.flatnonzero(present) + start
+                        around = len(self.notices[name]) - n_found + 1  # the notice's other words, and one put in between
+                        passage = words[max(0, places[0] - around):places[-1] + SHINGLE_WORDS + around]
+                        if not np.isin(self.telling[name], shingles(passage, 2)).all():
+                            continue
                         match = {"notice": name, "containment": containment, "first_word": int(places[0]),
                                  "last_word": int(places[-1]) + SHINGLE_WORDS - 1}
                         key = (name, match["first_word"])
@@ -151,20 +150,21 @@ class NoticeIndex:
 
 
 @lru_cache(maxsize=4)
-def _index(notices: tuple[tuple[str, str], ...]) -> NoticeIndex:
-    return NoticeIndex(dict(notices))
+def _index(wording: str) -> NoticeIndex:
+    return NoticeIndex(*json.loads(wording))
 
 
 _MATCH = pa.struct([("notice", pa.string()), ("containment", pa.float64()), ("first_word", pa.int32()), ("last_word", pa.int32())])
 
 
-def add_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, text: str = "text", into: str = "notices") -> DataFrame:
+def add_notices(docs: DataFrame, notices: Mapping[str, str] | None = None, text: str = "text", into: str = "notices") -> DataFrame:
     """Add an array of the licence notices found in each whole text, in text order.
 
     ``notices`` maps names to wordings; it travels with the tasks and is meant for the
-    hundreds of licences in use. A null or empty text has an empty array. Repeated rows
+    hundreds of licences in use. Without it, ``NOTICES`` and ``SHORT_FORMS`` are sought; a
+    short form inside a longer notice is listed as well. A null or empty text has an empty array. Repeated rows
     and all other columns stay.
     """
-    given = tuple(notices.items())
+    given = json.dumps((NOTICES, SHORT_FORMS) if notices is None else (dict(notices), {}))  # a string keeps its hash, which every text looks up
     find = text_function(lambda t: (_index(given).find(t),), found=pa.list_(_MATCH))
     return docs.withColumn(into, find(text)["found"])

@@ -29,7 +29,8 @@ def sha256(text: Column) -> Column:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per licence notice found in a document, with its containment and place in words."""
     found = license_scan.add_notices(documents(spark, tables_dir).select("doc_id", "text"))
-    return found.select("doc_id", F.inline("notices"))
+    # The outer form, since the filter that Spark derives from the other would scan every text twice.
+    return found.select("doc_id", F.inline_outer("notices")).where(F.col("notice").isNotNull())
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
