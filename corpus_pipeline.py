@@ -37,14 +37,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in an order that holds every source near its target share."""
-    return mixing.mix_documents(docs, queries.MIX_BLOCK_ROWS)
+    """All documents, each with its place in an order that holds every source near its target share."""
+    return mixing.mix_documents(docs, queries.MIX_BLOCK_ROWS, into="mix_position")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether they decode to as many tokens as they are."""
+    """Each document's place in the mix, its token ids and their number, and the text they decode to.
+
+    Files are not read in the order of their names, so the mix is the order of ``mix_position``.
+    """
     path = tokenizer_path(queries.WORD_TOKENIZER)
-    encoded = bpe.encode_texts(docs, path).select("doc_id", "lang", "source", "token_ids")
+    encoded = bpe.encode_texts(docs, path).select("doc_id", "lang", "source", "mix_position", "token_ids")
     return bpe.decode_ids(encoded, path).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
