@@ -76,3 +76,15 @@ def test_cued_kinds_and_table(spark):
     assert [(s["kind"], text[s["start"]:s["end"]]) for s in found[0]] == [
         ("secret", "0a1b2c3d4e5f60718293"), ("iban", "GB82 WEST 1234 5698 7654 32"), ("login_url", "https://me:pw@host")]
     assert found[1] == found[2] == found[3] == []
+
+
+def test_lists_of_accounts_and_short_passwords():
+    """The accounts are published examples or mistyped on purpose; the passwords are invented."""
+    for text, expected in {
+            "IBAN ES91 2100 0418 4502 0005 1332 BIC CAIXESBB": ["ES91 2100 0418 4502 0005 1332"],
+            "IBAN: DE89 3704 0044 0532 0130 00, GB82 WEST 1234 5698 7654 33, GB82WEST12345698765432 and NO93 8601 1117 947.":
+                ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"],
+            "IBAN " + "x" * 60 + " DE89370400440532013000": [],
+            "password: hunter2024.": ["hunter2024"], "PASSWD='p4ss!w%rd'": ["p4ss!w%rd"], "password: forgotten, token: hunter2024": [],
+            "password = secret_key token=0a1b2c3d4e5f60718293": ["0a1b2c3d4e5f60718293"]}.items():
+        assert [text[a:b] for kind, a, b in private_data.private_spans(text) if kind in ("iban", "secret")] == expected, text

@@ -32,11 +32,24 @@ DIGIT_RUN = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN_URL = re.compile(r"[a-z]+://[^\s/@:]+:[^\s/@]+@[^\s/]+")
 SECRET = re.compile(r"""[a-z_]+["']?\s{0,3}[:=]\s{0,3}["']?([A-Za-z0-9_+/=-]{16,})""", re.IGNORECASE)
+#: Passwords are shorter than keys and hold other signs; a full stop or bracket after one is not part of it.
+PASSWORD = re.compile(r"""[a-z_]+["']?\s{0,3}[:=]\s{0,3}["']?([^\s"'<>,;]{5,}[^\s"'<>,;.:?)\]}])""", re.IGNORECASE)
+ACCOUNT_HEAD = re.compile(r"[A-Z]{2}[0-9]{2}")
+#: Accounts of countries that are not in ``ACCOUNT_LENGTHS``.
 IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 
 SCHEMES = ("http://", "https://", "ftp://")
 SECRET_CUES = ("token", "password", "passwd", "secret", "api_key", "apikey", "access_key")
+PASSWORD_CUES = ("password", "passwd")
 ACCOUNT_CUES = ("IBAN",)
+#: An account begins at most so many characters after its cue or the account before it.
+ACCOUNT_REACH = 49
+#: Letters and digits of an account number, by country.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 Span = tuple[str, int, int]
 
@@ -68,6 +81,31 @@ def passes_iban(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+@lru_cache(maxsize=None)
+def account_pattern(country: str) -> re.Pattern:
+    """Accounts of a country's own length, written together or in groups of four."""
+    length = ACCOUNT_LENGTHS.get(country)
+    if length is None:
+        return IBAN
+    groups, rest = divmod(length - 4, 4)
+    last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+    return re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}(?![A-Za-z0-9])")
+
+
+def accounts_after(text: str, start: int) -> list[tuple[int, int]]:
+    """Start and end of all valid accounts of a list that follows a cue."""
+    found, until = [], start + ACCOUNT_REACH
+    while head := ACCOUNT_HEAD.search(text, start, until + 3):
+        account = account_pattern(head[0][:2]).match(text, head.start())
+        start = head.start() + 1
+        if account:
+            until = account.end() + ACCOUNT_REACH
+            if passes_iban(account[0]):
+                found.append(account.span())
+                start = account.end()
+    return found
+
+
 def private_spans(text: str) -> list[Span]:
     """(kind, start, end) in code points, end exclusive, by start and then by kind.
 
@@ -108,14 +146,13 @@ def private_spans(text: str) -> list[Span]:
                 done[kind] = found.end()
                 spans.append((kind, start, found.end()))
         elif kind == "secret":
-            if found := SECRET.match(text, start):
+            pattern = PASSWORD if text[start:last + 1].lower() in PASSWORD_CUES else SECRET
+            if (found := pattern.match(text, start)) and any(map(str.isdigit, found[1])):
                 done[kind] = found.end()
-                if any(map(str.isdigit, found[1])):
-                    spans.append((kind, *found.span(1)))
-        elif found := IBAN.search(text, last + 1, last + 50):
-            done[kind] = found.end()
-            if passes_iban(found[0]):
-                spans.append((kind, *found.span()))
+                spans.append((kind, *found.span(1)))
+        elif found := accounts_after(text, last + 1):
+            done[kind] = found[-1][1]
+            spans += [(kind, *account) for account in found]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
