@@ -30,10 +30,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs, queries.SIMHASH_SHINGLE_WORDS, queries.SIMHASH_MAX_DISTANCE)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates: the one with the smallest id.
+
+    Rows that share an id are told apart by their text, and rows without an id come last.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = docs.withColumn("_row", row)
+    groups = simhash.near_duplicate_groups(rows, queries.SIMHASH_SHINGLE_WORDS, queries.SIMHASH_MAX_DISTANCE, doc_id="_row")
+    firsts = groups.select(F.col("component_id").alias("_row")).distinct()
+    return rows.dropDuplicates(["_row"]).join(firsts.hint("shuffle_hash"), "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
-from tests.llm.rows import table
+from tests.llm.rows import prose, table
 from wordloom.llm import mixing, queries
 
 
@@ -16,3 +16,12 @@ def test_the_mix_survives_encoding(spark, scratch):
     encoded = corpus_pipeline.encode_documents(spark, spark.read.parquet(path), "")
     placed = mixing.mix_positions(docs, queries.MIX_BLOCK_ROWS).orderBy("position").collect()
     assert [r["doc_id"] for r in encoded.orderBy("mix_position").collect()] == [r["doc_id"] for r in placed]
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    a, b, c, d = (prose(seed, 300) for seed in range(4))
+    given = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a), (4, b)]
+    docs = table(spark, [(i, text, "en", "a", 0, "", "") for i, text in given])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted([(1, a), (2, b), (3, c), (0, d)])
