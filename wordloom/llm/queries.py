@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.config import checkpoint_dir
-from wordloom.llm import (bpe, license_scan, line_dedup, mixing, private_data, quality_rules, simhash, substring_dedup,
-                          token_counts)
+from wordloom.llm import (bpe, importance, license_scan, line_dedup, mixing, private_data, quality_rules, simhash,
+                          source_audit, substring_dedup, token_counts, url_filter)
 from wordloom.llm.tokenizer_files import tokenizer_path
 
 MIN_SHARED_LINE_DOCS = 10
@@ -15,6 +15,16 @@ SIMHASH_SHINGLE_WORDS, SIMHASH_MAX_DISTANCE = 3, 2
 REPEAT_WINDOW_WORDS = 50
 TOKEN_LIMIT = 1024
 MIX_BLOCK_ROWS = 64
+MIN_TERM_DOCS = 10
+SAMPLE_PERCENT, SAMPLE_MIN_WORDS = 5, 20
+#: Host, path and verdict: which sections of which sites to read.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 
@@ -95,3 +105,20 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir).select("doc_id", "text")
     counted = token_counts.count_tokens(docs, tokenizer_path(BYTE_TOKENIZER), TOKEN_LIMIT).select("doc_id", "tokens.*")
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "limit_bytes")
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host and path, the longest rule that fits them, and whether the page may be read."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    return url_filter.judge_urls(pages, spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's texts, and its rank in a sample drawn by it."""
+    target = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return importance.resample(documents(spark, tables_dir), target, SAMPLE_PERCENT, SAMPLE_MIN_WORDS)
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the words that set it apart."""
+    return source_audit.source_divergence(documents(spark, tables_dir), MIN_TERM_DOCS)

@@ -32,3 +32,7 @@ def text_function(function: Callable[[str], tuple], **fields: pa.DataType):
 
     return run
 
+
+def word_table(kept: str) -> bytes:
+    """For ``bytes.translate``: A to Z become lower case, other ASCII characters than ``kept`` spaces."""
+    return bytes(b if b >= 128 or chr(b) in kept else 32 for b in bytes(range(256)).lower())
