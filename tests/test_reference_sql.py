@@ -10,6 +10,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import duck, tables_dir
 from wordloom.plans import analysis_queries as aq
+from wordloom.plans import feed_queries as fq
 from wordloom.plans import jobs
 from wordloom.plans import matrix_queries as mq
 from wordloom.plans import model_queries as md
@@ -72,6 +73,11 @@ QUERIES = {
     "sentiment_matrix": aq.sentiment_matrix,
     "comparison_weights": aq.comparison_weights,
     "ingest_posts": jobs.ingest_posts,
+    "retweets_by_word": fq.retweets_by_word,
+    "trending_words_job": fq.trending_words_job,
+    "concordance": fq.concordance,
+    "reply_thread_job": fq.reply_thread_job,
+    "word_association_job": fq.word_association_job,
 }
 
 SQL = reference_sql()

@@ -19,10 +19,14 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.ml.feature import Word2Vec
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wordloom.sources.lexicons import bounded_broadcast
+
 # A decimal number field of the vector file.
 NUMBER_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
@@ -101,6 +105,8 @@ MAX_SHIPPED_QUERIES = 20_000
 # blocked search.
 QUERY_BLOCK_WORDS = 5_000
 VOCAB_BLOCK_WORDS = 200_000
+# Largest vocabulary whose vectors are broadcast to the words of documents: about 25 MB.
+MAX_BROADCAST_VECTORS = 50_000
 # Queries scored at once inside a task, which bounds the similarity matrix held.
 SCORE_CHUNK = 256
 
@@ -217,8 +223,14 @@ def nearest_words(vectors: DataFrame, queries: DataFrame, k: int = 10,
     search. Either way each task keeps only its own top ``k`` per query, and one
     small ranking by query merges them.
     """
-    query_vectors = (vectors.join(queries.select("word").distinct(), "word", "left_semi")
-                     .where(norm(F.col("vector")) > 0))
+    wanted = vectors.join(queries.select("word").distinct(), "word", "left_semi")
+    return nearest(vectors, wanted, k, max_shipped_queries)
+
+
+def nearest(vectors: DataFrame, query_vectors: DataFrame, k: int = 10,
+            max_shipped_queries: int = MAX_SHIPPED_QUERIES) -> DataFrame:
+    """The search of ``nearest_words`` for queries that bring their own ``(word, vector)``."""
+    query_vectors = query_vectors.where(norm(F.col("vector")) > 0)
     spark = vectors.sparkSession
     n_queries = query_vectors.limit(max_shipped_queries + 1).count()
     if n_queries == 0:
@@ -236,6 +248,53 @@ def nearest_words(vectors: DataFrame, queries: DataFrame, k: int = 10,
             .select("query", "rank", "word", "similarity"))
 
 
+def document_vectors(words: DataFrame, vectors: DataFrame, dims: int = 50) -> DataFrame:
+    """``(doc_id, vector)``: the mean vector of each document's word occurrences ``(doc_id, word)``.
+
+    Words without a vector are ignored, and documents without any have no row. Vectors that
+    cancel out give exact zeros, whatever the order in which they were added.
+    """
+    counts = words.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    known = counts.join(bounded_broadcast(vectors.select("word", "vector", norm(F.col("vector")).alias("length")), MAX_BROADCAST_VECTORS), "word")
+    sums = known.groupBy("doc_id").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("length")).alias("length"),
+        *[F.sum(F.col("n") * F.col("vector")[i]).alias(f"d{i}") for i in range(dims)])
+    mean = [F.when(F.abs(f"d{i}") > F.col("length") * 1e-14, F.col(f"d{i}") / F.col("n")).otherwise(0.0) for i in range(dims)]
+    return sums.select("doc_id", F.array(*mean).alias("vector"))
+
+
+def nearest_documents(documents: DataFrame, query_vectors: DataFrame, k: int = 10) -> DataFrame:
+    """``(query, rank, doc_id, similarity)``: the ``k`` documents ``(doc_id, vector)`` nearest to each query ``(word, vector)``.
+
+    The search is exact; of equal similarities the smaller id, read as text, comes first.
+    """
+    kind = documents.schema["doc_id"].dataType
+    found = nearest(documents.select(F.col("doc_id").cast("string").alias("word"), "vector"), query_vectors, k)
+    return found.select("query", "rank", F.col("word").cast(kind).alias("doc_id"), "similarity")
+
+
+def train_word_vectors(documents: DataFrame, dims: int = 50, min_count: int = 20, seed: int = 123,
+                       words_per_partition: int = 5_000_000, passes: int = 3) -> DataFrame:
+    """``(word, n, vector)`` for words with at least ``min_count`` occurrences in ``(doc_id, words)``.
+
+    Skip-gram vectors learned from the words around each word in the same document, however
+    long it is. Partitions are trained side by side and their vectors averaged after each
+    pass; their number grows with the corpus. The words' counts and vectors are held by the
+    driver and every task, which MLlib requires: 400 bytes for each word.
+    """
+    counts = (documents.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") >= min_count))
+    size = counts.agg(F.sum("n")).first()[0]
+    if size is None:
+        return counts.select("word", "n", F.array().cast("array<double>").alias("vector"))
+    partitions = -(-size // words_per_partition)
+    texts = documents.where(F.size("words") > 0).repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id")
+    model = Word2Vec(vectorSize=dims, minCount=min_count, seed=seed, numPartitions=partitions, maxIter=passes, windowSize=5,
+                     maxSentenceLength=(1 << 31) - 1, inputCol="words", outputCol="vector").fit(texts)
+    learned = model.getVectors().select("word", vector_to_array("vector").alias("vector"))
+    return counts.join(learned, "word").select("word", "n", "vector")
+
+
 # Ship this module's code with the search, so Python workers need no installed copy of
 # the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -109,3 +109,34 @@ def approx_top_words(tokens: DataFrame, k: int = 100) -> DataFrame:
     w = Window.orderBy(F.col("n").desc(), F.col("word"))
     return (counts.withColumn("_r", F.row_number().over(w))
             .where(F.col("_r") <= k).select("word", F.col("n").cast("bigint")))
+
+
+def median_by_word(documents: DataFrame, value: str) -> DataFrame:
+    """``(word, posts, median)`` of ``value`` over the documents that hold each word.
+
+    ``documents`` is ``(doc_id, words, value)`` with arrays without repeats. Equal values
+    of a word are counted in every task first, so the exact median of the commonest word
+    needs memory for its different values only.
+    """
+    values = (documents.select(F.explode("words").alias("word"), value)
+              .groupBy("word", value).agg(F.count(F.lit(1)).alias("n")))
+    return values.groupBy("word").agg(F.sum("n").alias("posts"), F.percentile(value, 0.5, F.col("n")).alias("median"))
+
+
+def trending_words(tokens: DataFrame, period: str) -> DataFrame:
+    """``(period, word, n, expected, keyness)``: how unusual each word's use is in each period.
+
+    ``expected`` is the word's count if all periods used it alike, and ``keyness`` the
+    log-likelihood ratio of its use in the period against all others, negative if the
+    word is rarer than expected. A single period scores 0 throughout.
+    """
+    counts = tokens.groupBy(period, "word").agg(F.count(F.lit(1)).alias("n"))
+    sizes = counts.groupBy(period).agg(F.sum("n").alias("size"))
+    sizes = sizes.withColumn("total", F.sum("size").over(Window.partitionBy(F.lit(1))))  # a row for each period
+    both = F.sum("n").over(Window.partitionBy("word")).cast("double")
+    shared = counts.withColumn("both", both).join(F.broadcast(sizes), period)
+    n, others = F.col("n"), F.col("both") - F.col("n")
+    shared = shared.withColumn("expected", F.col("both") * F.col("size") / F.col("total"))
+    elsewhere = F.when(others > 0, others * F.ln(others / (F.col("both") - F.col("expected")))).otherwise(0.0)
+    keyness = F.when(F.col("size") == F.col("total"), 0.0).otherwise(2 * (n * F.ln(n / F.col("expected")) + elsewhere))
+    return shared.select(period, "word", "n", "expected", F.when(n < F.col("expected"), -keyness).otherwise(keyness).alias("keyness"))

@@ -64,13 +64,13 @@ def stopless_words(text: str | Column, stop_list: list[str]) -> Column:
 
 
 def stopless_arrays(docs: DataFrame, stop_words: DataFrame,
-                    custom: Iterable[str] = tx.CUSTOM_STOP_WORDS) -> DataFrame:
-    """``(doc_id, kept array<string>)`` for documents with at least one non-stop word."""
+                    custom: Iterable[str] = tx.CUSTOM_STOP_WORDS, *keep: str) -> DataFrame:
+    """``(doc_id, *keep, kept array<string>)`` for documents with at least one non-stop word."""
     inline = inline_stop_words(stop_words, custom)
     if inline is not None:
-        return docs.select("doc_id", stopless_words("text", inline).alias("kept")).where(F.size("kept") > 0)
-    kept = remove_stop_words(tokenize(docs), stop_words, custom=custom)
-    return ordered_words(kept)
+        return docs.select("doc_id", *keep, stopless_words("text", inline).alias("kept")).where(F.size("kept") > 0)
+    kept = remove_stop_words(tokenize(docs, *keep), stop_words, custom=custom)
+    return ordered_words(kept, "word", "kept", *keep)
 
 
 def stopless_documents(docs: DataFrame, stop_words: DataFrame,

@@ -35,7 +35,7 @@ def write_corpus_csv(docs: DataFrame, path: str, files: int | None = None) -> No
     One file per partition, so their number grows with the data, or ``files``. Spark's
     CSV writer quotes either every field or only those that need it; here every text is
     quoted and a null is not, so records are built as lines. A partition's first record
-    carries the header.
+    carries the header, so a partition is written as one file whatever the session says.
     """
     out = docs.select("doc_id", "text")
     if files:
@@ -44,7 +44,7 @@ def write_corpus_csv(docs: DataFrame, path: str, files: int | None = None) -> No
     record = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(","), F.coalesce(quoted, F.lit("")))
     in_partition = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
     header = F.when(in_partition == 0, "doc_id,text\n").otherwise("")
-    out.select(F.concat(header, record).alias("value")).write.mode("overwrite").text(path)
+    out.select(F.concat(header, record).alias("value")).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
 
 
 def read_corpus_csv(spark: SparkSession, path: str) -> DataFrame:
