@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import ODD, prose, table
 from wordloom.llm import license_scan, mixing, order_minhash
 
 
-@pytest.mark.parametrize("weights", [{"a": 1, "b": 1, "c": 1}, {"a": 0.7, "b": 0.25, "c": 0.05}, {"a": 999, "b": 1}])
-def test_every_source_stays_within_a_block_of_its_share(weights):
-    quotas = mixing.quotas(weights, 1000)
-    slots = mixing.schedule(quotas)
-    assert sorted(s for own in slots.values() for s in own) == [*range(1000)]
+@pytest.mark.parametrize("weights, blocks", [
+    ({"a": 1 / 3, "b": 1 / 3, "c": 1 / 3}, {"a": 350_000, "b": 350_000, "c": 350_000}),
+    ({"a": 0.7, "b": 0.25, "c": 0.05}, {"a": 900, "b": 900, "c": 900}),
+    ({"a": 999, "b": 1, None: 2 ** 0.5}, {"a": 5000, "b": 3, None: 40}),
+    ({i: 1 + i ** 0.5 for i in range(10_000)}, {i: 1 + i % 9 for i in range(10_000)})])
+def test_every_source_stays_within_a_block_of_its_share(weights, blocks):
+    slots = mixing.schedule(blocks, weights)
+    assert {s: len(own) for s, own in slots.items()} == blocks
+    assert sorted(s for own in slots.values() for s in own) == [*range(sum(blocks.values()))]
+    total = sum(weights.values())
+    until = min(blocks[s] / weights[s] for s in blocks) * total  # all sources have blocks left
     for source, own in slots.items():
-        for t in range(1001):
-            assert abs(sum(s < t for s in own) - t * quotas[source] / 1000) < 1
+        place, share = np.array([s for s in own if s + 1 <= until]), weights[source] / total
+        taken = np.arange(len(place))
+        assert (abs(taken - place * share) < 1).all() and (abs(taken + 1 - (place + 1) * share) < 1).all()
 
 
 def test_all_rows_are_placed_once(spark):

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from tests.llm.rows import ODD, prose, table
 from wordloom.llm.bpe import decode_ids, encode_texts
 from wordloom.llm.token_counts import count_tokens, counter
-from wordloom.llm.tokenizer_files import tokenizer_path
+from wordloom.llm.tokenizer_files import read_tokenizer, tokenizer_path
 
 TEXTS = ODD + [prose(s, 300) for s in range(5)] + ["don't WE'LL 12³ ½ --==== !!", "naïve café " * 40]
 
@@ -25,6 +25,15 @@ def test_ids_and_round_trip(spark, name):
             assert found[i]["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_plain_character_between_letters(name):
+    library, encoder = Tokenizer.from_file(tokenizer_path(name)), read_tokenizer(tokenizer_path(name))
+    for text in (f"a{chr(c)}b {chr(c)}x" for c in range(0x250)):
+        shown = library.normalizer.normalize_str(text) if library.normalizer else text
+        pieces = [piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(shown)]
+        assert [encoder.shown(piece) for piece in encoder.pieces(text)] == pieces, text
+
+
 def test_counts_and_budget(spark):
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)

@@ -107,10 +107,8 @@ def keep_good_documents(docs: DataFrame, host: str = "source", text: str = "text
 
     The texts are read twice, once for the hosts and once for the verdicts, instead of
     being shuffled. A null or empty text has no words and goes. Repeated rows are judged
-    alike; columns stay as they are.
+    alike; columns stay as they are and may have any name. An empty table gives an empty one.
     """
-    columns = docs.columns
-    counted = docs.withColumn("_counts", count_for_rules(text))
-    judged = counted.select(F.col(host).alias("host"), rule_failed("_counts").alias("failed"))
-    kept = judge_counts(counted, host_verdicts(judged, "host", "failed"), host, "_counts")
-    return kept.where("kept").select(*columns)
+    counted = docs.select(F.struct(*docs.columns).alias("row"), F.col(host).alias("host"), count_for_rules(text).alias("counts"))
+    judged = counted.select("host", rule_failed("counts").alias("failed"))
+    return judge_counts(counted, host_verdicts(judged, "host", "failed"), "host", "counts").where("kept").select("row.*")

@@ -56,13 +56,13 @@ class TokenizerFile:
 
     def pieces(self, text: str) -> list[str]:
         """The pieces of a text without special tokens, in plain characters or, if it has others, as ``shown``."""
-        if _BEYOND_PLAIN.search(text):
-            normalizer = self._library.normalizer
-            text = normalizer.normalize_str(text) if normalizer else text
-            return [self.unshown(piece) for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
-        if self._lower_case:
-            return WORD_PIECES.findall(unicodedata.normalize("NFC", text).lower())
-        return BYTE_PIECES.findall(text)
+        if not _BEYOND_PLAIN.search(text):
+            plain = unicodedata.normalize("NFC", text).lower() if self._lower_case else text
+            if not _BEYOND_PLAIN.search(plain):  # some capitals are plain, but not in lower case
+                return (WORD_PIECES if self._lower_case else BYTE_PIECES).findall(plain)
+        normalizer = self._library.normalizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [self.unshown(piece) for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
 
     def shown(self, piece: str) -> str:
         """One printable character for each byte of the piece, as vocabularies write bytes."""
