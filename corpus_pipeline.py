@@ -34,11 +34,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows that share an id are told apart by their text, and rows without an id come last.
     """
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    rows = docs.withColumn("_row", row)
-    groups = simhash.near_duplicate_groups(rows, queries.SIMHASH_SHINGLE_WORDS, queries.SIMHASH_MAX_DISTANCE, doc_id="_row")
-    firsts = groups.select(F.col("component_id").alias("_row")).distinct()
-    return rows.dropDuplicates(["_row"]).join(firsts.hint("shuffle_hash"), "_row", "left_semi").select(*docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"), "text")
+    groups = simhash.near_duplicate_groups(rows, queries.SIMHASH_SHINGLE_WORDS, queries.SIMHASH_MAX_DISTANCE, doc_id="key")
+    firsts = groups.select(F.col("component_id").alias("key")).distinct()
+    return rows.dropDuplicates(["key"]).join(firsts.hint("shuffle_hash"), "key", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
