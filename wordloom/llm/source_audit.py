@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,14 +25,13 @@ from wordloom.llm.texts import text_blocks, word_table
 
 #: Postings that a task holds before it hands on a run.
 BLOCK_POSTINGS = 1_000_000
-ROWS_AT_ONCE = 10_000
+ROWS_AT_ONCE, BATCHES_AT_ONCE = 10_000, 20
 #: Corrections worked out at a time.
 CELLS_AT_ONCE = 1_000_000
 TOP_TERMS = 10
 TERMS = word_table("abcdefghijklmnopqrstuvwxyz")
 
 _RUNS = pa.schema([("lang", pa.string()), ("term", pa.string()), ("source", pa.string()), ("n", pa.int64()), ("n_docs", pa.int64())])
-_FREQUENCIES = pa.schema([("lang", pa.string()), ("term", pa.string()), ("sources", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
 
 
 def posting_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,21 +65,21 @@ def posting_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def merge_runs(min_docs: int):
     """Add up the postings of each term in sorted runs; terms of fewer documents are left out."""
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        postings = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for (lang, term), of_term in groupby(postings, itemgetter(0, 1)):
-            counts: Counter = Counter()
-            n_docs = 0
-            for _, _, source, n, n_source_docs in of_term:
-                counts[source] += n
-                n_docs += n_source_docs
-            if n_docs >= min_docs:
-                yield lang, term, [*counts], [*counts.values()]
-
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = merged(batches)
-        while rows := [*islice(terms, ROWS_AT_ONCE)]:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _FREQUENCIES.types)], schema=_FREQUENCIES)
+        held = _RUNS.empty_table()  # the last term, whose postings may go on
+        while True:
+            part = [*islice(batches, BATCHES_AT_ONCE)]
+            postings = pa.concat_tables([held, pa.Table.from_batches(part, _RUNS)]).group_by(
+                ["lang", "term", "source"], use_threads=False).aggregate([("n", "sum"), ("n_docs", "sum")]).rename_columns(_RUNS.names)
+            if part and len(postings):
+                lang, term = postings.column("lang")[-1], postings.column("term")[-1]
+                last = pc.and_(pc.equal(postings.column("term"), term), pc.equal(postings.column("lang"), lang))
+                held, postings = postings.filter(last), postings.filter(pc.invert(last))
+            terms = postings.group_by(["lang", "term"], use_threads=False).aggregate([("source", "list"), ("n", "list"), ("n_docs", "sum")])
+            common = terms.filter(pc.greater_equal(terms.column("n_docs_sum"), min_docs)).drop_columns("n_docs_sum")
+            yield from common.rename_columns(["lang", "term", "sources", "counts"]).to_batches()
+            if not part:
+                break
 
     return merge
 
@@ -147,7 +146,7 @@ def _by_language(languages: dict[str, Language], rows):
         for batch in batches:
             table = pa.Table.from_batches([batch])
             for lang in table.column("lang").unique().to_pylist():
-                part = table.filter(pa.compute.equal(table.column("lang"), lang))
+                part = table.filter(pc.equal(table.column("lang"), lang))
                 for source, item, value in rows(languages[lang], part):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(value), pa.string()), pa.array(source, pa.string()), pa.array(item, pa.string()),
