@@ -13,9 +13,13 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.config import fresh_output_dir
+
 SPACE_CHARACTERS = " \t\n\v\f\r"
 #: A line's occurrences are dealt to so many ranges, by document, so none holds all of a common line.
 SALTS = 64
+#: A shared line is copied so often to meet its occurrences, so none of these tasks gets all of them either.
+JOIN_SALTS = 8
 WORD_BITS = 64
 
 
@@ -42,14 +46,18 @@ def shared_line_bitmaps(docs: DataFrame, min_docs: int, doc_id: str = "doc_id",
     occurrences = lines.select(
         F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("hash2"),
         F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"), "doc_id", "text_hash", "line")
+    path = fresh_output_dir(docs.sparkSession, "line_hashes")
+    occurrences.write.parquet(path)  # read three times below, while texts are split once
+    occurrences = docs.sparkSession.read.parquet(path)
     stream = Window.partitionBy("hash", "hash2", "salt").orderBy("doc_id", "text_hash", "line")
     document = F.struct("doc_id", "text_hash")
     first = ~document.eqNullSafe(F.lag(document).over(stream))
     counts = (occurrences.repartitionByRange("hash", "hash2", "salt")
               .select("hash", "hash2", first.alias("first"))
               .groupBy("hash", "hash2").agg(F.count_if("first").alias("n_docs")))
-    shared = counts.where(F.col("n_docs") >= min_docs).select("hash", "hash2")
-    words = (occurrences.join(shared, ["hash", "hash2"])
+    shared = counts.where(F.col("n_docs") >= min_docs).select(
+        "hash", "hash2", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))).alias("part"))
+    words = (occurrences.withColumn("part", (F.col("salt") % JOIN_SALTS).cast("int")).join(shared, ["hash", "hash2", "part"])
              .groupBy("doc_id", "text_hash", F.floor(F.col("line") / WORD_BITS).cast("int").alias("word"))
              .agg(F.expr(f"bit_or(shiftleft(1L, line % {WORD_BITS}))").alias("bits")))
     return words.groupBy("doc_id", "text_hash").agg(
@@ -64,19 +72,19 @@ def drop_shared_lines(docs: DataFrame, min_docs: int, doc_id: str = "doc_id", te
     dropped. A null or empty text is one empty line and becomes empty. Rows that share
     both doc_id and text count as one document, and each keeps its row.
     """
-    dropped = shared_line_bitmaps(docs, min_docs, doc_id, text).select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), F.col("dropped").alias("_dropped"))
+    dropped = shared_line_bitmaps(docs, min_docs, doc_id, text).withColumnRenamed("doc_id", "in_doc")
     content = F.coalesce(F.col(text), F.lit(""))
-    joined = docs.withColumn("_hash", F.xxhash64(content)).join(
-        dropped.hint("shuffle_hash"), F.col(doc_id).eqNullSafe(F.col("_doc_id")) & (F.col("_hash") == F.col("_text_hash")), "left")
-    lines = F.split(content, "\n")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(content).alias("hash"))  # callers' columns may have any name
+    joined = rows.join(dropped.hint("shuffle_hash"),
+                       F.col("row")[doc_id].eqNullSafe(F.col("in_doc")) & (F.col("hash") == F.col("text_hash")), "left")
+    lines = F.split(F.coalesce(F.col("row")[text], F.lit("")), "\n")
 
     def stays(_: Column, place: Column) -> Column:
-        word = F.coalesce(F.try_element_at("_dropped", F.floor(place / WORD_BITS).cast("int")), F.lit(0))
+        word = F.coalesce(F.try_element_at("dropped", F.floor(place / WORD_BITS).cast("int")), F.lit(0))
         return F.getbit(word, place % WORD_BITS) == 0
 
-    kept = F.when(F.col("_dropped").isNull(), lines).otherwise(F.filter(lines, stays))
-    return (joined.withColumn("_kept", kept)
-            .withColumns({text: F.array_join("_kept", "\n"), "n_lines": F.size(lines).cast("long"),
-                          "n_dropped": (F.size(lines) - F.size("_kept")).cast("long")})
-            .drop("_doc_id", "_text_hash", "_dropped", "_hash", "_kept"))
+    kept = joined.select("row", F.size(lines).cast("long").alias("n"),
+                         F.when(F.col("dropped").isNull(), lines).otherwise(F.filter(lines, stays)).alias("kept"))
+    changed = {text: F.array_join("kept", "\n"), "n_lines": F.col("n"), "n_dropped": F.col("n") - F.size("kept")}
+    in_order = [changed[name].alias(name) if name in changed else F.col("row")[name].alias(name) for name in docs.columns]
+    return kept.select(*in_order, *(value.alias(name) for name, value in changed.items() if name not in docs.columns))
