@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from tests.llm.rows import ODD, prose, table
 from wordloom.llm import private_data, quality_rules
@@ -88,3 +89,15 @@ def test_lists_of_accounts_and_short_passwords():
             "password: hunter2024.": ["hunter2024"], "PASSWD='p4ss!w%rd'": ["p4ss!w%rd"], "password: forgotten, token: hunter2024": [],
             "password = secret_key token=0a1b2c3d4e5f60718293": ["0a1b2c3d4e5f60718293"]}.items():
         assert [text[a:b] for kind, a, b in private_data.private_spans(text) if kind in ("iban", "secret")] == expected, text
+
+
+def test_long_runs_of_cues_take_linear_time():
+    """Texts of a megabyte made of cues; the key, the password and the account at their ends are invented or published examples."""
+    for cue, end, found in (("token", "=0a1b2c3d4e5f60718293", "0a1b2c3d4e5f60718293"), ("Password", ": hunter2024", "hunter2024"),
+                            ("IBAN AB12 ", "IBAN GB82WEST12345698765432", "GB82WEST12345698765432"), ("a@", "b.org", "a@b.org"),
+                            ("http://", "me:pw@host", "http://me:pw@host"), ("+1", "(555) 010-9999", "+1(555) 010-9999")):
+        text = cue * (1_000_000 // len(cue)) + end
+        started = time.process_time()
+        spans = private_data.private_spans(text)
+        assert time.process_time() - started < 20, cue
+        assert [text[a:b] for _, a, b in spans] == [found], cue

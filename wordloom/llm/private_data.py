@@ -31,9 +31,10 @@ IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 DIGIT_RUN = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOGIN_URL = re.compile(r"[a-z]+://[^\s/@:]+:[^\s/@]+@[^\s/]+")
-SECRET = re.compile(r"""[a-z_]+["']?\s{0,3}[:=]\s{0,3}["']?([A-Za-z0-9_+/=-]{16,})""", re.IGNORECASE)
+LETTER_RUN = re.compile(r"[a-z_]+", re.IGNORECASE)
+SECRET = re.compile(r"""[a-z_]++["']?\s{0,3}[:=]\s{0,3}["']?([A-Za-z0-9_+/=-]{16,})""", re.IGNORECASE)
 #: Passwords are shorter than keys and hold other signs; a full stop or bracket after one is not part of it.
-PASSWORD = re.compile(r"""[a-z_]+["']?\s{0,3}[:=]\s{0,3}["']?([^\s"'<>,;]{5,}[^\s"'<>,;.:?)\]}])""", re.IGNORECASE)
+PASSWORD = re.compile(r"""[a-z_]++["']?\s{0,3}[:=]\s{0,3}["']?([^\s"'<>,;]{5,}[^\s"'<>,;.:?)\]}])""", re.IGNORECASE)
 ACCOUNT_HEAD = re.compile(r"[A-Z]{2}[0-9]{2}")
 #: Accounts of countries that are not in ``ACCOUNT_LENGTHS``.
 IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
@@ -92,9 +93,12 @@ def account_pattern(country: str) -> re.Pattern:
     return re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}(?![A-Za-z0-9])")
 
 
-def accounts_after(text: str, start: int) -> list[tuple[int, int]]:
-    """Start and end of all valid accounts of a list that follows a cue."""
-    found, until = [], start + ACCOUNT_REACH
+def accounts_after(text: str, cue_end: int, start: int) -> tuple[list[tuple[int, int]], int]:
+    """Start and end of all valid accounts of a list that follows a cue, and where the search ended.
+
+    ``start`` is the cue's end, or where the search after an earlier cue ended if that is later.
+    """
+    found, until = [], cue_end + ACCOUNT_REACH
     while head := ACCOUNT_HEAD.search(text, start, until + 3):
         account = account_pattern(head[0][:2]).match(text, head.start())
         start = head.start() + 1
@@ -103,7 +107,7 @@ def accounts_after(text: str, start: int) -> list[tuple[int, int]]:
             if passes_iban(account[0]):
                 found.append(account.span())
                 start = account.end()
-    return found
+    return found, start
 
 
 def private_spans(text: str) -> list[Span]:
@@ -114,6 +118,8 @@ def private_spans(text: str) -> list[Span]:
     """
     spans: list[Span] = []
     done = dict.fromkeys(KINDS, 0)  # for each kind, the end of what was already parsed
+    searched = 0  # the end of the last search for accounts
+    tried = {SECRET: 0, PASSWORD: 0}  # for each pattern, the end of the last run of letters before which it was tried
     for last, (kind, length) in anchors().iter(text):
         start, parsed = last + 1 - length, done[kind]
         if start < parsed:
@@ -147,11 +153,14 @@ def private_spans(text: str) -> list[Span]:
                 spans.append((kind, start, found.end()))
         elif kind == "secret":
             pattern = PASSWORD if text[start:last + 1].lower() in PASSWORD_CUES else SECRET
+            if start < tried[pattern]:
+                continue  # what follows the run decides, so its other cues fail like the first
+            tried[pattern] = LETTER_RUN.match(text, start).end()
             if (found := pattern.match(text, start)) and any(map(str.isdigit, found[1])):
                 done[kind] = found.end()
                 spans.append((kind, *found.span(1)))
-        elif found := accounts_after(text, last + 1):
-            done[kind] = found[-1][1]
+        else:
+            found, searched = accounts_after(text, last + 1, max(last + 1, searched))
             spans += [(kind, *account) for account in found]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
