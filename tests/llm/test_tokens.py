@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import ODD, prose, table
 from wordloom.llm.bpe import decode_ids, encode_texts
-from wordloom.llm.token_counts import count_tokens, counter
+from wordloom.llm.token_counts import add_token_ends, bytes_within, counter, token_count, tokens_before
 from wordloom.llm.tokenizer_files import read_tokenizer, tokenizer_path
 
 TEXTS = ODD + [prose(s, 300) for s in range(5)] + ["don't WE'LL 12³ ½ --==== !!", "naïve café " * 40]
@@ -34,15 +34,17 @@ def test_every_plain_character_between_letters(name):
         assert [encoder.shown(piece) for piece in encoder.pieces(text)] == pieces, text
 
 
-def test_counts_and_budget(spark):
+def test_one_column_answers_every_budget(spark):
     path = tokenizer_path("byte_bpe_50k.json")
-    library = Tokenizer.from_file(path)
-    for r in count_tokens(table(spark, TEXTS), path, 20).collect():
-        text = r["text"] or ""
-        encoded = library.encode(text, add_special_tokens=False)
-        assert (r["tokens"]["n_bytes"], r["tokens"]["n_tokens"]) == (len(text.encode()), len(encoded.ids))
-        spelled = [library.id_to_token(i) for i in encoded.ids[:20]]
-        assert r["tokens"]["limit_bytes"] == sum(map(len, spelled))
+    library, budgets = Tokenizer.from_file(path), [0, 1, 20, 333, 10 ** 6]
+    answers = [bytes_within("token_ends", budget).alias(f"b{budget}") for budget in budgets]
+    counted = add_token_ends(table(spark, TEXTS), path)
+    for r in counted.select("text", token_count("token_ends").alias("n"), tokens_before("token_ends", 50).alias("first"), *answers).collect():
+        ids = library.encode(r["text"] or "", add_special_tokens=False).ids
+        sizes = [len(library.id_to_token(i)) for i in ids]
+        assert r["n"] == len(ids)
+        assert [r[f"b{budget}"] for budget in budgets] == [sum(sizes[:budget]) for budget in budgets]
+        assert r["first"] == sum(sum(sizes[:k + 1]) <= 50 for k in range(len(sizes)))
 
 
 def test_every_prefix_has_its_count():
@@ -56,4 +58,4 @@ def test_no_rows(spark):
     path = tokenizer_path("byte_bpe_50k.json")
     empty = table(spark, ["x"]).where("doc_id < 0")
     assert decode_ids(encode_texts(empty, path), path).count() == 0
-    assert count_tokens(empty, path, 5).count() == 0
+    assert add_token_ends(empty, path).count() == 0

@@ -103,8 +103,11 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and where a token budget would cut it."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
-    counted = token_counts.count_tokens(docs, tokenizer_path(BYTE_TOKENIZER), TOKEN_LIMIT).select("doc_id", "tokens.*")
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), "limit_bytes")
+    counted = token_counts.add_token_ends(docs, tokenizer_path(BYTE_TOKENIZER))
+    n_tokens = token_counts.token_count("token_ends")
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"),
+                          (n_tokens > TOKEN_LIMIT).alias("over_limit"),
+                          token_counts.bytes_within("token_ends", TOKEN_LIMIT).alias("limit_bytes"))
 
 
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,28 +3,32 @@
 Byte-pair encoding has an optimal substructure: the encoding of a prefix is the
 encoding of a shorter prefix plus one last token, and exactly one last token is
 possible. Going through the prefixes of a piece in order, the last token is the one
-that the merges leave standing beside the last token of the prefix before it. Counts
-of whole texts are sums over their pieces.
+that the merges leave standing beside the last token of the prefix before it. The
+prefixes that end with a token are kept for the whole text, and answer every question
+about budgets and cuts.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wordloom.llm.texts import text_function
 from wordloom.llm.tokenizer_files import read_tokenizer
 
 #: Pieces and token pairs that a worker keeps; when full, it starts anew.
 PIECES_KEPT = 300_000
+#: How the size of a token in bytes is stored.
+TOKEN_SIZE = np.uint16
 _NEVER = 1 << 62
 
 
 class PrefixCounter(dict):
-    """Maps pieces to their token count; unseen pieces are counted on first use."""
+    """Maps pieces to the sizes of their tokens in bytes; unseen pieces are cut on first use."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -81,33 +85,25 @@ class PrefixCounter(dict):
                 counts[end], starts[end], last[end] = count, start, token
         return counts, starts
 
-    def __missing__(self, piece: str) -> int:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= PIECES_KEPT:
             self.clear()
-        count = self[piece] = self.prefixes(piece)[0][-1]
-        return count
-
-    def count(self, text: str, limit: int) -> tuple[int, int, int]:
-        """Bytes and tokens of a text, and the bytes that its first ``limit`` tokens cover."""
-        counts: list[int] = []
-        pieces: list[str] = []
+        starts = self.prefixes(piece)[1]
+        ends = [len(starts) - 1]
+        while ends[-1]:
+            ends.append(starts[ends[-1]])
+        sizes = self[piece] = np.diff(ends[::-1]).astype(TOKEN_SIZE).tobytes()
+        return sizes
+
+    def token_ends(self, text: str) -> np.ndarray:
+        """For each number of tokens from 1 on, the bytes that so many first tokens of the text cover."""
+        sizes: list[bytes] = []
         for k, part in enumerate(self.file.parts(text)):
-            found = [part] if k % 2 else self.file.pieces(part) if part else []
-            pieces += found
-            counts += [1] if k % 2 else map(self.__getitem__, found)
-        n_bytes, n_tokens = len(text.encode()), sum(counts)
-        if n_tokens <= limit:
-            return n_bytes, n_tokens, n_bytes
-        sums = [0, *accumulate(counts)]
-        k = next(k for k, total in enumerate(sums) if total > limit) - 1
-        covered = sum(len(piece.encode()) for piece in pieces[:k])
-        if limit > sums[k]:
-            prefix_counts, starts = self.prefixes(pieces[k])
-            end = len(starts) - 1
-            while prefix_counts[end] > limit - sums[k]:
-                end = starts[end]
-            covered += end
-        return n_bytes, n_tokens, covered
+            if k % 2:
+                sizes.append(np.array([len(part.encode())], TOKEN_SIZE).tobytes())
+            elif part:
+                sizes += map(self.__getitem__, self.file.pieces(part))
+        return np.cumsum(np.frombuffer(b"".join(sizes), TOKEN_SIZE), dtype=np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -116,14 +112,32 @@ def counter(path: str) -> PrefixCounter:
     return PrefixCounter(path)
 
 
-def count_tokens(docs: DataFrame, path: str, limit: int, text: str = "text", into: str = "tokens") -> DataFrame:
-    """Add a struct with each whole text's ``n_bytes``, ``n_tokens`` and ``limit_bytes``.
+def add_token_ends(docs: DataFrame, path: str, text: str = "text", into: str = "token_ends") -> DataFrame:
+    """Add the token counts of each whole text's prefixes, as an array of ends in bytes.
 
-    ``limit_bytes`` is the length in bytes of the part that the first ``limit`` tokens
-    cover, where a budget of so many tokens cuts the text. ``path`` is a byte-level
-    tokenizer file that every worker can read. A null or empty text has zeros; repeated
-    rows and all other columns stay.
+    Its k-th number is the length in bytes of the prefix that has k tokens. Stored once, the
+    array answers any budget: see ``token_count``, ``bytes_within`` and ``tokens_before``.
+    ``path`` is a byte-level tokenizer file that every worker can read. A null or empty text
+    has an empty array; repeated rows and all other columns stay.
     """
-    measure = text_function(lambda t: counter(path).count(t, limit),
-                            n_bytes=pa.int64(), n_tokens=pa.int64(), limit_bytes=pa.int64())
-    return docs.withColumn(into, measure(text))
+    ends = text_function(lambda t: (counter(path).token_ends(t),), ends=pa.list_(pa.int32()))
+    return docs.withColumn(into, ends(text)["ends"])
+
+
+def token_count(token_ends: Column | str) -> Column:
+    """Tokens of the whole text."""
+    return F.size(token_ends).cast("long")
+
+
+def bytes_within(token_ends: Column | str, budget: int) -> Column:
+    """Length in bytes of the longest prefix of at most ``budget`` tokens, where such a budget cuts the text."""
+    if budget < 1:
+        return F.lit(0).cast("long")
+    last = F.least(F.size(token_ends), F.lit(budget))
+    return F.coalesce(F.get(token_ends, last - 1), F.lit(0)).cast("long")
+
+
+def tokens_before(token_ends: Column | str, n_bytes: Column | int) -> Column:
+    """Whole tokens within the first ``n_bytes`` bytes of the text."""
+    limit = n_bytes if isinstance(n_bytes, Column) else F.lit(n_bytes)
+    return F.size(F.filter(token_ends, lambda end: end <= limit)).cast("long")
