@@ -38,8 +38,8 @@ def test_near_duplicate_groups(spark):
         (i, prints[i], roots[i]) for i in range(len(texts))]
 
 
-@pytest.mark.parametrize("distance", [0, 1, 2])
-def test_links_join_exactly_the_near_fingerprints(spark, distance):
+@pytest.mark.parametrize("distance, crowd", [(0, 16), (1, 16), (2, 16), (1, 2), (2, 2), (2, 0), (2, 10 ** 6)])
+def test_links_join_exactly_the_near_fingerprints(spark, distance, crowd):
     draw = random.Random(distance)
     values = {draw.getrandbits(64) for _ in range(5)}
     for _ in range(3):
@@ -47,7 +47,7 @@ def test_links_join_exactly_the_near_fingerprints(spark, distance):
     signed = sorted(v - (v >> 63 << 64) for v in values)
     linked = [(a, b) for a in range(len(signed)) for b in range(a) if ((signed[a] ^ signed[b]) % (1 << 64)).bit_count() <= distance]
     roots = brute_roots(len(signed), linked)
-    links = simhash.near_links(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), distance)
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), distance, crowd)
     found = {r["node"]: r["root"] for r in components.component_roots(links).collect()}
     assert [found.get(v, v) for v in signed] == [signed[r] for r in roots]
 

@@ -1,20 +1,24 @@
 """SimHash fingerprints and groups of near-duplicates within a few bits.
 
-Groups are found by multi-index hashing. Comparing all fingerprints is quadratic, and
-so is comparing those that share one segment when thousands of near-copies do. So
-every fingerprint enters the variants in a small Hamming ball of each of its segments
-into one shared table, with the rest of its bits beside them. Fingerprints within the
-distance meet in at least one entry; each is linked to the entry's smallest member
-after their complete distance is checked. Work grows with the number of different
-fingerprints, however many of them are alike.
+Groups are found by multi-index hashing. Fingerprints are cut into segments, and each
+segment has a table of the fingerprints by its value. Two fingerprints within the
+distance are so alike in at least one segment that the small Hamming ball around one's
+value holds the other's. So the values in that ball are looked up in the table, and the
+complete distance of every match is checked.
+
+Thousands of near-copies can share a segment, and comparing all that do would be
+quadratic. Fingerprints in or beside such a crowded place of a table are linked through
+the fingerprints one bit away from them instead, of which each has few neighbours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.config import checkpoint_dir
@@ -23,7 +27,11 @@ from wordloom.llm.texts import text_function
 
 SEED = 42
 BITS = 64
-SEGMENTS = 4
+SEGMENTS = 2
+#: A place in a segment's table is crowded if more fingerprints than this have its value.
+CROWD = 16
+#: Tasks over which the fingerprints of a crowded place are dealt.
+SPREAD = 16
 
 
 def fingerprint(text: str, size: int) -> int:
@@ -42,32 +50,66 @@ def add_fingerprints(docs: DataFrame, size: int, text: str = "text", into: str =
     return docs.withColumn(into, text_function(lambda t: (fingerprint(t, size),), bits=pa.int64())(text)["bits"])
 
 
-def segment_variants(segments: int = SEGMENTS) -> list[int]:
-    """The changes within one bit of each segment, as signed masks; no change comes once."""
-    width = BITS // segments
-    masks = [0] + [1 << (segment * width + bit) for segment in range(segments) for bit in range(width)]
-    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+def _signed(mask: int) -> int:
+    return mask - (mask >> (BITS - 1) << BITS)
+
+
+def _one_of(values: Iterable[int]) -> Column:
+    """A row for each of a few numbers."""
+    return F.explode(F.array([F.lit(value) for value in values]))
+
+
+def _distance(a: str, b: str) -> Column:
+    return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
+
+
+def _table_links(places: DataFrame, ball: list[int], max_distance: int) -> DataFrame:
+    """Links between fingerprints whose values in one segment's table are within the ball."""
+    sought = places.select(F.col("fingerprint").alias("a"), "segment", "value", _one_of(ball).alias("change"))
+    sought = sought.select("a", "segment", F.col("value").bitwiseXOR(F.col("change")).alias("value"))
+    met = sought.join(places.withColumnRenamed("fingerprint", "b"), ["segment", "value"])
+    return met.where((F.col("a") < F.col("b")) & (_distance("a", "b") <= max_distance)).select("a", "b")
 
 
-def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+def _crowd_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Links that join all fingerprints within the distance, however many of them are alike.
+
+    Two fingerprints one or two bits apart have a common neighbour at one bit from each,
+    or are such neighbours themselves. Each is linked to the smallest one around it.
+    """
+    changes = [0] + [_signed(1 << bit) for bit in range(BITS)]
+    around = fingerprints.select("fingerprint", _one_of(changes).alias("change"))
+    around = around.select(F.col("fingerprint").bitwiseXOR(F.col("change")).alias("middle"), "fingerprint")
+    if max_distance == 1:  # neighbours of one bit meet only in a middle that is one of them
+        around = around.join(fingerprints.select(F.col("fingerprint").alias("middle")), "middle", "left_semi")
+        met = around.select(F.col("middle").alias("a"), F.col("fingerprint").alias("b"))
+    else:
+        smallest = F.min("fingerprint").over(Window.partitionBy("middle"))
+        met = around.select(smallest.alias("a"), F.col("fingerprint").alias("b"))
+    return met.where((F.col("a") != F.col("b")) & (_distance("a", "b") <= max_distance))
+
+
+def near_links(fingerprints: DataFrame, max_distance: int, crowd: int = CROWD) -> DataFrame:
     """Links (a, b) that join all fingerprints at most ``max_distance`` bits apart, 0 to 2.
 
-    ``fingerprints`` has one column, ``fingerprint``, without repeats. Two fingerprints
-    one or two bits apart have a common neighbour at one bit from each, or are such
-    neighbours themselves, so variants of one bit on both sides meet.
+    ``fingerprints`` has one column, ``fingerprint``, without repeats.
     """
     if not 0 <= max_distance <= 2:
         raise ValueError("distances of 0, 1 and 2 bits are supported")
-    masks = segment_variants() if max_distance else [0]
-    entries = fingerprints.select("fingerprint", F.explode(F.array([F.lit(m) for m in masks])).alias("mask"))
-    entries = entries.select(F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("entry"), "fingerprint")
-    if max_distance == 1:  # neighbours of one bit meet only in an entry that is one of them
-        entries = entries.join(fingerprints.select(F.col("fingerprint").alias("entry")), "entry", "left_semi")
-        met = entries.select(F.col("entry").alias("a"), F.col("fingerprint").alias("b"))
-    else:
-        smallest = F.min("fingerprint").over(Window.partitionBy("entry"))
-        met = entries.select(smallest.alias("a"), F.col("fingerprint").alias("b"))
-    return met.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance))
+    width = BITS // SEGMENTS
+    ball = [0] + [1 << bit for bit in range(width)] * (max_distance // SEGMENTS)
+    values = [F.shiftrightunsigned("fingerprint", segment * width).bitwiseAND(F.lit((1 << width) - 1)) for segment in range(SEGMENTS)]
+    places = fingerprints.select("fingerprint", F.posexplode(F.array(values)).alias("segment", "value"))
+    places = places.withColumn("part", F.pmod(F.hash("fingerprint"), F.lit(SPREAD)))
+    crowded = places.groupBy("segment", "value").count().where(F.col("count") > crowd)
+    beside = crowded.select("segment", "value", _one_of(ball).alias("change"))
+    beside = (beside.groupBy("segment", F.col("value").bitwiseXOR(F.col("change")).alias("value"))
+              .agg(F.min(F.col("change") != 0).alias("only_beside"))
+              .select("segment", "value", "only_beside", _one_of(range(SPREAD)).alias("part")))
+    placed = places.join(beside, ["segment", "value", "part"], "left")
+    quiet = placed.where(F.coalesce("only_beside", F.lit(True))).select("fingerprint", "segment", "value")
+    in_crowds = placed.where(F.col("only_beside").isNotNull()).select("fingerprint").distinct()
+    return _table_links(quiet, ball, max_distance).unionByName(_crowd_links(in_crowds, max_distance))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int, max_distance: int, doc_id: str = "doc_id",
