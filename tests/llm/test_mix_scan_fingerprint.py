@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import numpy as np
 import pytest
 
@@ -61,6 +64,41 @@ def test_short_notices_are_found_in_long_texts(spark):
     assert [m["notice"] for m in license_scan.NoticeIndex(license_scan.NOTICES, {}).find(texts[0])] == ["all-rights-reserved"]
 
 
+def plain_shingles(text):
+    words = re.findall(r"[a-z0-9]+(?:[.-][a-z0-9]+)*", text.lower())
+    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+
+def test_altered_notices_are_found_as_containment_says():
+    """Every template with a few words replaced, against the share of its word runs that are left."""
+    templates = license_scan.NOTICES | license_scan.LICENSE_TEXTS
+    index, draw = license_scan.NoticeIndex(templates, {}), random.Random(5)
+    due = found = 0
+    for name, text in templates.items():
+        for altered_words in (0, 1, 2, 4):
+            words = text.split()
+            for place in draw.sample([*range(len(words))], min(altered_words, len(words) // 20)):
+                words[place] = "altered"
+            given = f"{prose(1, draw.randrange(400))} {' '.join(words)} {prose(2, 300)}"
+            there, matches = plain_shingles(given), index.find(given)
+            share = {n: len(own & there) / len(own) for n, t in templates.items() if (own := plain_shingles(t))}
+            assert all(m["notice"] not in share or share[m["notice"]] >= m["containment"] - 1e-9 for m in matches), name
+            assert all(m["containment"] >= 0.8 for m in matches)
+            due += share.get(name, 1) >= 0.8
+            found += share.get(name, 1) >= 0.8 and any(m["notice"] == name for m in matches)
+    assert due > 100 and found >= 0.9 * due, (found, due)
+
+
+def test_each_notice_is_listed_once_also_far_into_a_long_text():
+    index = license_scan.NoticeIndex(license_scan.NOTICES | license_scan.LICENSE_TEXTS, license_scan.SHORT_FORMS)
+    filler = prose(3, 16_370)
+    for name in ("mit-text", "bsd-3-clause-text", "bsd-2-clause-text", "zlib-text"):
+        text = f"{filler} {license_scan.LICENSE_TEXTS[name]} {filler} Released under the MIT License. {filler}"
+        assert [m["notice"] for m in index.find(text)] == [name, "mit"]
+    for text, licence in {"Released under MIT": "mit", "this is MIT licensed": "mit", "It is GPLv3": "gpl-3.0"}.items():
+        assert [m["notice"].split("/")[0] for m in index.find(text)] == [licence]
+
+
 def test_usual_wordings_name_their_own_licence():
     """The sentences are written for this test."""
     index = license_scan.NoticeIndex(license_scan.NOTICES, license_scan.SHORT_FORMS)

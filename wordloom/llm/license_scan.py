@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -22,11 +22,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
+from wordloom.llm.license_texts import LICENSE_TEXTS
 from wordloom.llm.license_wording import NOTICES, SHORT_FORMS
 from wordloom.llm.texts import text_function
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
+#: Words of a long text that are hashed at once; a power of two, as window sizes are.
+BLOCK_WORDS = 1 << 14
 #: Highest probability that a notice's own window shares no band with it.
 MISS = 1e-4
 #: Words keep inner dots and hyphens, as in version numbers; case and other punctuation are ignored.
@@ -80,6 +83,15 @@ def possible_hashes(values: np.ndarray) -> np.ndarray:
     return possible
 
 
+def outermost(matches: Iterable[dict]) -> list[dict]:
+    """The matches in text order, without those inside another; of equal places, the best match stays."""
+    kept: list[dict] = []
+    for match in sorted(matches, key=lambda m: (m["first_word"], -m["last_word"], -m["containment"], m["notice"])):
+        if not kept or match["last_word"] > kept[-1]["last_word"]:
+            kept.append(match)
+    return kept
+
+
 class NoticeIndex:
     """Phrases by their number of words, and band tables over longer notices, one for each size of window.
 
@@ -124,29 +136,38 @@ class NoticeIndex:
         hashes = shingles(words, SHINGLE_WORDS)
         if len(hashes) and self.tables:
             self._find_long(words, hashes, best)
-        return sorted(best.values(), key=lambda m: (m["first_word"], m["notice"]))
+        return outermost(best.values())
 
     def _find_long(self, words: np.ndarray, hashes: np.ndarray, best: dict[tuple[str, int], dict]) -> None:
-        banded = in_bands(hashes, max(bands for bands, *_ in self.tables.values()))
-        for step, (bands, possible, values, names) in self.tables.items():
-            low = window_minima(banded[:bands], step)
-            for window in np.flatnonzero(possible[low & _LOW_BITS].any(axis=0)):
-                for k in np.flatnonzero((values == low[:, window]).any(axis=1)):
-                    name, start = names[k], int(window) * step
-                    present = np.isin(hashes[start:start + 2 * step], self.notices[name])
-                    n_found = len(np.unique(hashes[start:start + 2 * step][present]))
-                    containment = n_found / len(self.notices[name])
-                    if containment >= MIN_CONTAINMENT:
-                        places = np.flatnonzero(present) + start
-                        around = len(self.notices[name]) - n_found + 1  # the notice's other words, and one put in between
-                        passage = words[max(0, places[0] - around):places[-1] + SHINGLE_WORDS + around]
-                        if not np.isin(self.telling[name], shingles(passage, 2)).all():
-                            continue
-                        match = {"notice": name, "containment": containment, "first_word": int(places[0]),
-                                 "last_word": int(places[-1]) + SHINGLE_WORDS - 1}
-                        key = (name, match["first_word"])
-                        if key not in best or best[key]["last_word"] < match["last_word"]:
-                            best[key] = match
+        """Add the longer notices; a long text is hashed in blocks, each with the words that its last windows reach."""
+        most, reach = max(bands for bands, *_ in self.tables.values()), max(self.tables)
+        block = max(BLOCK_WORDS, reach)
+        for begin in range(0, len(hashes), block):
+            banded = in_bands(hashes[begin:begin + block + reach], most)
+            for step, (bands, possible, values, names) in self.tables.items():
+                low = window_minima(banded[:bands], step)[:, :block // step]
+                for window in np.flatnonzero(possible[low & _LOW_BITS].any(axis=0)):
+                    for k in np.flatnonzero((values == low[:, window]).any(axis=1)):
+                        match = self._verified(names[k], words, hashes, begin + int(window) * step, 2 * step)
+                        if match:
+                            known = best.setdefault((names[k], match["first_word"]), match)
+                            if known["last_word"] < match["last_word"]:
+                                known.update(match)
+
+    def _verified(self, name: str, words: np.ndarray, hashes: np.ndarray, start: int, size: int) -> dict | None:
+        """The notice's match in a window, if enough of its shingles and its telling pairs are there."""
+        own = self.notices[name]
+        present = np.isin(hashes[start:start + size], own)
+        n_found = len(np.unique(hashes[start:start + size][present]))
+        if n_found < MIN_CONTAINMENT * len(own):
+            return None
+        places = np.flatnonzero(present) + start
+        around = len(own) - n_found + 1  # the notice's other words, and one put in between
+        passage = words[max(0, places[0] - around):places[-1] + SHINGLE_WORDS + around]
+        if not np.isin(self.telling[name], shingles(passage, 2)).all():
+            return None
+        return {"notice": name, "containment": n_found / len(own), "first_word": int(places[0]),
+                "last_word": int(places[-1]) + SHINGLE_WORDS - 1}
 
 
 @lru_cache(maxsize=4)
@@ -161,10 +182,10 @@ def add_notices(docs: DataFrame, notices: Mapping[str, str] | None = None, text:
     """Add an array of the licence notices found in each whole text, in text order.
 
     ``notices`` maps names to wordings; it travels with the tasks and is meant for the
-    hundreds of licences in use. Without it, ``NOTICES`` and ``SHORT_FORMS`` are sought; a
-    short form inside a longer notice is listed as well. A null or empty text has an empty array. Repeated rows
-    and all other columns stay.
+    hundreds of licences in use. Without it, ``LICENSE_TEXTS``, ``NOTICES`` and ``SHORT_FORMS``
+    are sought. A notice inside a longer one is not listed again. A null or empty text has an
+    empty array. Repeated rows and all other columns stay.
     """
-    given = json.dumps((NOTICES, SHORT_FORMS) if notices is None else (dict(notices), {}))  # a string keeps its hash, which every text looks up
+    given = json.dumps((NOTICES | LICENSE_TEXTS, SHORT_FORMS) if notices is None else (dict(notices), {}))  # a string keeps its hash, which every text looks up
     find = text_function(lambda t: (_index(given).find(t),), found=pa.list_(_MATCH))
     return docs.withColumn(into, find(text)["found"])

@@ -89,6 +89,10 @@ _CREATIVE_COMMONS = {
     "by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
 }
 _LEADS = ("under", "under the", "under a", "under an", "terms of", "terms of the")
+#: Short names that, with these words around them, speak of a licence.
+_BRIEF = {"mit": "MIT", "bsd": "BSD", "isc": "ISC", "apache-2.0": "Apache 2.0", "apache-2.0/v": "Apache-2.0"}
+_BRIEF_FORMS = ("{} licensed", "{}-licensed", "released under {}", "licensed under {}", "distributed under {}", "available under {}",
+                "license: {}", "licence: {}")
 _IDENTIFIERS = ("0BSD", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "ISC", "MIT", "Unlicense", "WTFPL", "Zlib")
 
 
@@ -112,6 +116,11 @@ def _titles() -> dict[str, set[str]]:
 
 def _short_forms() -> dict[str, str]:
     forms = [(licence, f"{lead} {title}") for licence, titles in _titles().items() for lead, title in product(_LEADS, sorted(titles))]
+    forms += [(licence.split("/")[0], form.format(name)) for (licence, name), form in product(_BRIEF.items(), _BRIEF_FORMS)]
+    for family in ("agpl", "gpl", "lgpl"):  # written like this, the name alone means the licence
+        for version in _VERSIONED[family][1]:
+            forms += [(f"{family}-{version}", f"{family}v{number}{end}") for number, end in
+                      product({version, version.removesuffix(".0")}, ("", "-only", "-or-later"))]
     forms += [(name.lower(), f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS]
     for family, (_, versions) in _VERSIONED.items():
         forms += [(f"{family}-{v}", f"SPDX-License-Identifier: {family}-{v}{end}") for v, end in product(versions, ("", "-only", "-or-later"))]
