@@ -10,6 +10,7 @@ about budgets and cuts.
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -22,8 +23,8 @@ from wordloom.llm.tokenizer_files import read_tokenizer
 
 #: Pieces and token pairs that a worker keeps; when full, it starts anew.
 PIECES_KEPT = 300_000
-#: How the size of a token in bytes is stored.
-TOKEN_SIZE = np.uint16
+#: How the size of a token in bytes is stored: in 16 bits.
+TOKEN_SIZE = "H"
 _NEVER = 1 << 62
 
 
@@ -89,18 +90,19 @@ class PrefixCounter(dict):
         if len(self) >= PIECES_KEPT:
             self.clear()
         starts = self.prefixes(piece)[1]
-        ends = [len(starts) - 1]
-        while ends[-1]:
-            ends.append(starts[ends[-1]])
-        sizes = self[piece] = np.diff(ends[::-1]).astype(TOKEN_SIZE).tobytes()
-        return sizes
+        sizes, end = [], len(starts) - 1
+        while end:
+            sizes.append(end - starts[end])
+            end = starts[end]
+        stored = self[piece] = array(TOKEN_SIZE, reversed(sizes)).tobytes()
+        return stored
 
     def token_ends(self, text: str) -> np.ndarray:
         """For each number of tokens from 1 on, the bytes that so many first tokens of the text cover."""
         sizes: list[bytes] = []
         for k, part in enumerate(self.file.parts(text)):
             if k % 2:
-                sizes.append(np.array([len(part.encode())], TOKEN_SIZE).tobytes())
+                sizes.append(array(TOKEN_SIZE, [len(part.encode())]).tobytes())
             elif part:
                 sizes += map(self.__getitem__, self.file.pieces(part))
         return np.cumsum(np.frombuffer(b"".join(sizes), TOKEN_SIZE), dtype=np.int32)
