@@ -14,6 +14,7 @@ from wordloom.plans import feed_queries as fq
 from wordloom.plans import jobs
 from wordloom.plans import matrix_queries as mq
 from wordloom.plans import model_queries as md
+from wordloom.plans import opinion_queries as oq
 from wordloom.plans import text_queries as tq
 from wordloom.plans.reference_sql import reference_sql
 
@@ -78,6 +79,7 @@ QUERIES = {
     "concordance": fq.concordance,
     "reply_thread_job": fq.reply_thread_job,
     "word_association_job": fq.word_association_job,
+    "sentiment_keywords_job": oq.sentiment_keywords_job,
 }
 
 SQL = reference_sql()

@@ -77,12 +77,13 @@ def phrases_by_first_word(entity_phrases: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list("p"), asc=False).alias("phrases")))
 
 
-def tagged_documents(docs: DataFrame, entity_phrases: DataFrame) -> DataFrame:
-    """``(doc_id, tokens)``: every document's case-kept words as ``(pos, term, entity)``, in order.
+def phrase_spans(docs: DataFrame, entity_phrases: DataFrame) -> DataFrame:
+    """``(doc_id, _t, _spans)``: every document's case-kept words, and the phrases found in them.
 
-    Scanning left to right, at each token not yet covered the matching phrase
-    with most words wins; its tokens get ``B-TYPE`` then ``I-TYPE``, and every
-    other token gets ``O``. A document without words has an empty array.
+    Scanning left to right, at each word not yet covered the matching phrase with most
+    words wins. A span holds where the words before it begin (``after``), its own place
+    and number of words (``pos``, ``n``) and its ``entity``. The last span of a document
+    is empty and stands behind its words.
     """
     words = docs.select("doc_id", F.posexplode_outer(tx.cased_words("text")).alias("pos", "term"))
     token = F.when(F.col("pos").isNotNull(), F.struct("pos", "term", "phrases"))
@@ -109,7 +110,15 @@ def tagged_documents(docs: DataFrame, entity_phrases: DataFrame) -> DataFrame:
         lambda state, m: F.when(m["pos"] >= state["end"], with_span(state, m["pos"], m["p"]["n"], m["p"]["entity"]))
         .otherwise(state),
         lambda state: with_span(state, F.size("_t"), F.lit(0), F.lit(None).cast("string"))["spans"])
+    return arrays.withColumn("_spans", spans)
 
+
+def tagged_documents(docs: DataFrame, entity_phrases: DataFrame) -> DataFrame:
+    """``(doc_id, tokens)``: every document's case-kept words as ``(pos, term, entity)``, in order.
+
+    The words of a phrase get ``B-TYPE`` then ``I-TYPE``, and every other word gets ``O``.
+    A document without words has an empty array.
+    """
     def labelled(start, size, label):
         return F.transform(F.slice("_t", start + 1, size), lambda t, k: F.struct(
             t["pos"].alias("pos"), t["term"].alias("term"), label(k).alias("entity")))
@@ -117,7 +126,7 @@ def tagged_documents(docs: DataFrame, entity_phrases: DataFrame) -> DataFrame:
     tokens = F.flatten(F.transform("_spans", lambda s: F.concat(
         labelled(s["after"], s["pos"] - s["after"], lambda k: F.lit("O")),
         labelled(s["pos"], s["n"], lambda k: F.concat(F.when(k == 0, "B-").otherwise("I-"), s["entity"])))))
-    return arrays.withColumn("_spans", spans).select("doc_id", tokens.alias("tokens"))
+    return phrase_spans(docs, entity_phrases).select("doc_id", tokens.alias("tokens"))
 
 
 def tag_entities(docs: DataFrame, entity_phrases: DataFrame) -> DataFrame:
