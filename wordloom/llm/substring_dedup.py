@@ -30,8 +30,8 @@ from wordloom.llm.texts import TEXTS_AT_ONCE
 ROUNDS = 5
 #: Symbols of fewer words are common by chance and say little.
 MIN_SYMBOL_WORDS = 4
-_PAIR, _RUN, _SIDE, _WINDOW = (
-    np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0x9FB21C651E98DF25))
+_PAIR, _RUN, _SIDE, _WINDOW, _CHECK = (
+    np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0x9FB21C651E98DF25, 0xA0761D6478BD642F))
 _FAR = 1 << 40
 
 
@@ -114,10 +114,10 @@ class Block:
         starts = np.flatnonzero(np.cumsum(change[:-1]) == 0)
         return starts[starts + self.window < self.ends[self.text_at(starts)]]
 
-    def window_hashes(self, starts: np.ndarray) -> np.ndarray:
+    def window_hashes(self, starts: np.ndarray, factor: np.uint64 = _WINDOW) -> np.ndarray:
         hashes = np.zeros(len(starts), np.uint64)
         for k in range(self.window):
-            hashes = (hashes ^ (hashes >> np.uint64(31))) * _WINDOW + self.hashes[starts + k]
+            hashes = (hashes ^ (hashes >> np.uint64(31))) * factor + self.hashes[starts + k]
         return _mixed(hashes)
 
     def telling_names(self) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +181,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
     cut at ASCII white space. Rows with equal doc_ids are one document, whose own repeats
     stay. Rows without a doc_id, and null, empty or shorter texts, lose nothing.
 
-    Windows are equal if their 64-bit hashes are.
+    Windows of different documents are equal if two 64-bit hashes of their words are.
     """
     def symbols_of(batch: pa.RecordBatch) -> list[pa.Array]:
         names, texts = Block(batch["text"].to_pylist(), window).telling_names()
@@ -192,7 +192,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
         starts, hashes = block.open_windows(_numbers(batch["alone"]))
         texts = block.text_at(starts)
         named = _are_named(batch)[texts]
-        return [pa.array(hashes[named].view(np.int64)), batch["doc_id"].take(pa.array(texts[named]))]
+        checks = block.window_hashes(starts[named], _CHECK)
+        return [pa.array(hashes[named].view(np.int64)), pa.array(checks.view(np.int64)), batch["doc_id"].take(pa.array(texts[named]))]
 
     def keep(batch: pa.RecordBatch) -> list[pa.Array]:
         block = Block(batch["text"].to_pylist(), window)
@@ -208,8 +209,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
              .groupBy("owner").agg(F.collect_list("name").alias("alone")))
     known = rows.join(alone.hint("shuffle_hash"), F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "alone")
     # Both passes over the texts read the same exchange, so they are shuffled once.
-    windows = _map_blocks(known, windows_of, "hash long, owner long")
-    firsts = (windows.groupBy("hash").agg(F.min("owner").alias("owner"))
+    windows = _map_blocks(known, windows_of, "hash long, check long, owner long")
+    firsts = (windows.groupBy("hash", "check").agg(F.min("owner").alias("owner"))
               .groupBy("owner").agg(F.collect_list("hash").alias("first")))
     judged = known.join(firsts.hint("shuffle_hash"), F.col("doc_id") == F.col("owner"), "left").select("doc_id", "text", "alone", "first")
     return _map_blocks(judged, keep, "doc_id long, n_words long, n_removed long, kept_text string")
