@@ -175,6 +175,14 @@ def test_small_blocks_give_the_same_frequencies(monkeypatch):
     assert n_small > n and same == whole
 
 
+def test_terms_that_go_on_in_the_next_batches_stay_whole(monkeypatch):
+    monkeypatch.setattr(source_audit, "BATCHES_AT_ONCE", 3)
+    terms = sorted(f"{i * 7919 % 1000003}x" for i in range(50_000))
+    runs = pa.table([["en"] * 100_000, [t for t in terms for _ in "ab"], ["a", "b"] * 50_000, [1] * 100_000, [1] * 100_000], schema=source_audit._RUNS)
+    merged = [term for part in source_audit.merge_runs(2)(iter(runs.to_batches(999))) for term in part.column("term").to_pylist()]
+    assert sorted(merged) == terms
+
+
 def test_corrections_in_small_steps(monkeypatch):
     language = source_audit.Language({"a": 9, "b": 4, "c": 0}, 3)
     postings = np.array([0, 0, 1, 2]), np.array([0, 1, 0, 1]), np.array([5, 1, 4, 3])
