@@ -139,6 +139,14 @@ def test_groups_that_answer_each_other(spark, groups, size):
     assert {r["user_handle"]: (r["community"], r["members"]) for r in found} == {a: (min(own), size) for own in members for a in own}
 
 
+def test_size_estimate_of_circles_stays_small_over_rounds(spark):
+    chance = random.Random(5)
+    pairs = {tuple(sorted(chance.sample(range(300), 2))) for _ in range(600)}
+    links = spark.createDataFrame([(f"a{i:03d}", f"a{j:03d}", 1) for i, j in pairs], "author1 string, author2 string, replies long")
+    plan = communities.communities(links, max_rounds=3)._jdf.queryExecution().optimizedPlan()
+    assert plan.stats().sizeInBytes() < 1 << 60
+
+
 def test_links_between_authors(spark):
     posts = spark.createDataFrame([(1, "b", None), (2, "a", 1), (3, "b", 2), (4, "a", 2), (5, "c", 99), (6, "c", 1)], "post_id long, user_handle string, reply_to long")
     assert sorted(map(tuple, communities.reply_links(posts).collect())) == [("a", "b", 2), ("b", "c", 1)]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.config import checkpoint_dir
+from wordloom.config import fresh_output_dir
 
 MAX_ROUNDS = 24
 
@@ -33,13 +33,22 @@ def communities(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
 
     A community is named after its smallest author. Rounds end when nobody wants to move,
     or after ``max_rounds``. Each round's labels are stored, so a lost executor costs one round.
+    They are stored as tables below the output root: a checkpoint keeps the size that Spark
+    estimates for its plan, which every join multiplies, so after a dozen rounds that number
+    alone would fill the driver's memory. The size of a table is that of its files.
     """
-    checkpoint_dir(links.sparkSession)
+    spark = links.sparkSession
+    folder = fresh_output_dir(spark, "communities")
+
+    def stored(labels: DataFrame, name: str) -> DataFrame:
+        labels.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     both = links.select(F.inline(F.array(
         F.struct(F.col("author1").alias("name"), F.col("author2").alias("other"), F.col("replies").alias("weight")),
         F.struct(F.col("author2").alias("name"), F.col("author1").alias("other"), F.col("replies").alias("weight")))))
     degrees = both.groupBy("name").agg(F.sum("weight").alias("degree"))
-    placed = degrees.select("name", "degree", F.col("name").alias("label")).checkpoint()
+    placed = stored(degrees.select("name", "degree", F.col("name").alias("label")), "start")
     total = placed.agg(F.sum("degree")).first()[0] or 1
     for number in range(max_rounds):
         sizes = placed.groupBy("label").agg(F.sum("degree").alias("size"))
@@ -55,8 +64,8 @@ def communities(links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         best = F.min(F.struct((-gain).alias("loss"), (~stays).alias("moves"), "label"))
         chosen = (choices.join(own, "name").join(sizes, "label").groupBy("name", "degree", "own").agg(best.alias("best")))
         may_move = F.pmod(F.xxhash64("name", F.lit(number)), F.lit(2)) == 0
-        placed = chosen.select("name", "degree", F.when(may_move, F.col("best.label")).otherwise(F.col("own")).alias("label"),
-                               F.col("best.moves").alias("moves")).checkpoint()
+        placed = stored(chosen.select("name", "degree", F.when(may_move, F.col("best.label")).otherwise(F.col("own")).alias("label"),
+                                      F.col("best.moves").alias("moves")), f"round-{number}")
         if placed.where("moves").isEmpty():
             break
     named = placed.groupBy("label").agg(F.min("name").alias("community"), F.count(F.lit(1)).alias("members"))
