@@ -79,6 +79,15 @@ def test_word_pairs_of_a_very_long_post(spark):
     assert [tuple(r) for r in everywhere] == [("a", "b", 2, None)]
 
 
+def test_word_pairs_are_counted_as_numbers(spark, monkeypatch):
+    counted, given = association.pair_counts, []
+    monkeypatch.setattr(association, "pair_counts", lambda documents: given.append(documents.schema["words"].dataType.simpleString()) or counted(documents))
+    stops = spark.createDataFrame([("the",)], "word string")
+    found = association.word_associations(documents(spark, ["b é a", "é the b", "a"]), stops, 1).collect()
+    assert given == ["array<int>"]
+    assert sorted(tuple(r)[:3] for r in found) == [("a", "b", 1), ("a", "é", 1), ("b", "é", 2)]
+
+
 def brute_search(d, spark, k):
     vectors = {r["word"]: np.array(r["vector"]) for r in model_queries.word_vectors(spark, d)[0].collect()}
     posts = {}
