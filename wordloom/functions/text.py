@@ -6,7 +6,7 @@ code generation (or as JVM-side higher-order functions) and never in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word: a letter run that may hold apostrophes or full stops between letters
@@ -92,6 +92,22 @@ def bigrams(tokens: str | Column) -> Column:
     )
 
 
+def with_word_counts(df: DataFrame, words: str, out: str, word_name: str = "word") -> DataFrame:
+    """Replace the array column ``words`` by ``out``: its different words, each with its number ``n``.
+
+    A row's words are sorted and counted within the row, so memory is that of one row. Columns
+    that several expressions look into are selected first, so Spark works them out once.
+    """
+    others = [F.col(c) for c in df.columns if c != words]
+    placed = F.transform("_sorted", lambda w, i: F.struct(w.alias("word"), i.alias("at")))
+    first = F.filter(placed, lambda p: (p["at"] == 0) | (F.get("_sorted", p["at"] - 1) != p["word"]))
+    counts = F.transform("_first", lambda p, k: F.struct(
+        p["word"].alias(word_name), (F.coalesce(F.get("_first", k + 1)["at"], F.col("_size")) - p["at"]).cast("bigint").alias("n")))
+    return (df.select(*others, F.array_sort(words).alias("_sorted"))
+            .select(*others, first.alias("_first"), F.size("_sorted").alias("_size"))
+            .select(*others, counts.alias(out)))
+
+
 def utc_day(time) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(col(time)) / 86400).cast("int"))

@@ -13,12 +13,20 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.functions import text as tx
 from wordloom.operators.ordering import dense_row_number
 from wordloom.operators.tokens import remove_stop_words
 
 
 def bag_of_words(tokens: DataFrame) -> DataFrame:
-    """``(doc_id, word, n)``: occurrences of each word in each document."""
+    """``(doc_id, word, n)``: occurrences of each word in each document.
+
+    ``tokens`` is ``(doc_id, word)``, or ``(doc_id, words)`` with a row for each document. The
+    latter is counted row by row, so a task's memory does not grow with its documents.
+    """
+    if "words" in tokens.columns:
+        bags = tx.with_word_counts(tokens.select("doc_id", "words"), "words", "bag")
+        return bags.select("doc_id", F.inline_outer("bag")).where(F.col("word").isNotNull())
     return tokens.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -35,7 +43,16 @@ def top_words(tokens: DataFrame, k: int = 15) -> DataFrame:
 
 
 def top_words_per_doc(tokens: DataFrame, k: int = 10) -> DataFrame:
-    """``(doc_id, word, n, rank)``: each document's top ``k`` words with ties."""
+    """``(doc_id, word, n, rank)``: each document's top ``k`` words with ties.
+
+    Takes the same tables as ``bag_of_words``; arrays are ranked row by row too.
+    """
+    if "words" in tokens.columns:
+        bags = tx.with_word_counts(tokens.select("doc_id", "words"), "words", "bag")
+        bags = bags.select("doc_id", "bag", F.sort_array(F.transform("bag", lambda b: b["n"]), asc=False).alias("_n"))
+        top = F.transform(F.filter("bag", lambda b: b["n"] >= F.coalesce(F.get("_n", F.lit(k - 1)), F.lit(0))), lambda b: F.struct(
+            b["word"].alias("word"), b["n"].alias("n"), F.array_position("_n", b["n"]).cast("int").alias("rank")))
+        return bags.select("doc_id", F.inline_outer(top)).where(F.col("word").isNotNull())
     w = Window.partitionBy("doc_id").orderBy(F.col("n").desc())
     return (bag_of_words(tokens).withColumn("rank", F.rank().over(w).cast("int"))
             .where(F.col("rank") <= k))

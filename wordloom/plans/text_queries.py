@@ -76,7 +76,7 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
 
 
 def top_words_per_doc(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return fq.top_words_per_doc(tk.tokenize(docs(spark, tables_dir)), k)
+    return fq.top_words_per_doc(tk.word_arrays(docs(spark, tables_dir)), k)
 
 
 def word_cloud_weights(spark: SparkSession, tables_dir: str, min_count: int = 1) -> DataFrame:
