@@ -85,7 +85,7 @@ def word_cloud_weights(spark: SparkSession, tables_dir: str, min_count: int = 1)
 
 
 def category_order(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return fq.category_order(tk.tokenize(docs(spark, tables_dir)), k)
+    return fq.category_order(tk.word_arrays(docs(spark, tables_dir)), k)
 
 
 def user_top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
