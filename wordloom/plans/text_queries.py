@@ -68,7 +68,7 @@ def ngrams_stop_after(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bag_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fq.bag_of_words(tk.tokenize(docs(spark, tables_dir)))
+    return fq.bag_of_words(tk.word_arrays(docs(spark, tables_dir)))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
