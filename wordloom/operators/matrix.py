@@ -61,11 +61,14 @@ def clean_corpus(docs: DataFrame, stop_words: DataFrame, max_words: int = MAX_PA
 
 
 def document_term_matrix(docs: DataFrame, stop_words: DataFrame, min_chars: int = 3) -> DataFrame:
-    """``(doc_id, term, n)``: white-space pieces of the cleaned text of ``min_chars`` or more."""
-    cleaned = clean_corpus(docs, stop_words)
-    terms = cleaned.select("doc_id", F.explode_outer(tx.white_space_tokens("clean_text")).alias("term"))
-    return (terms.where(F.col("term").isNotNull() & (F.length("term") >= min_chars))
-            .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("n")))
+    """``(doc_id, term, n)``: white-space pieces of the cleaned text of ``min_chars`` or more.
+
+    ``docs`` has a row for each document. Terms are counted row by row, so a task's memory
+    does not grow with its documents.
+    """
+    terms = F.filter(tx.white_space_tokens("clean_text"), lambda t: F.length(t) >= min_chars)
+    bags = tx.with_word_counts(clean_corpus(docs, stop_words).select("doc_id", terms.alias("terms")), "terms", "bag", "term")
+    return bags.select("doc_id", F.inline_outer("bag")).where(F.col("term").isNotNull())
 
 
 def dtm_tf_idf(counts: DataFrame, n_docs: int | Column) -> DataFrame:
