@@ -42,3 +42,14 @@ def test_topic_model_is_saved_whole(spark, scratch):
     assert sorted("".join(sorted({t[0] for t in r["terms"]})) for r in model.leading_terms(spark, 5).collect()) == ["a", "b"]
     model.save(spark, f"{scratch}/model")
     assert rows(wide_topics.WideTopics.load(spark, f"{scratch}/model").document_topics(vectors)) == rows(model.document_topics(vectors))
+
+
+def test_scores_do_not_sort_the_counts(spark):
+    d = docs(spark, tables_dir("sf0.001"))
+    words = word_arrays(d).withColumn("doc_total", F.size("words").cast("bigint"))
+    scores = keyword_scores(bag_of_words(words, "doc_total").localCheckpoint())
+    assert "Window" not in plan(scores) and "SortMergeJoin" not in plan(scores)
+    assert scores.where("abs(tf_idf - tf * idf) > 1e-12").isEmpty() and scores.groupBy("doc_id").agg(F.sum("tf").alias("s")).where("abs(s - 1) > 1e-9").isEmpty()
+    stop_words = table(spark, tables_dir("sf0.001"), "stop_words")
+    counts = matrix.document_term_matrix(d, stop_words, totals=True)
+    assert rows(matrix.dtm_tf_idf(counts, 900)) == rows(matrix.dtm_tf_idf(counts.drop("doc_total"), 900))

@@ -18,16 +18,17 @@ from wordloom.operators.ordering import dense_row_number
 from wordloom.operators.tokens import remove_stop_words
 
 
-def bag_of_words(tokens: DataFrame) -> DataFrame:
+def bag_of_words(tokens: DataFrame, *keep: str) -> DataFrame:
     """``(doc_id, word, n)``: occurrences of each word in each document.
 
     ``tokens`` is ``(doc_id, word)``, or ``(doc_id, words)`` with a row for each document. The
     latter is counted row by row, so a task's memory does not grow with its documents.
+    ``keep`` names columns of the documents that follow.
     """
     if "words" in tokens.columns:
-        bags = tx.with_word_counts(tokens.select("doc_id", "words"), "words", "bag")
-        return bags.select("doc_id", F.inline_outer("bag")).where(F.col("word").isNotNull())
-    return tokens.groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("n"))
+        bags = tx.with_word_counts(tokens.select("doc_id", "words", *keep), "words", "bag")
+        return bags.select("doc_id", F.inline_outer("bag"), *keep).where(F.col("word").isNotNull())
+    return tokens.groupBy("doc_id", "word", *keep).agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_counts(tokens: DataFrame, word_col: str = "word") -> DataFrame:

@@ -60,15 +60,16 @@ def clean_corpus(docs: DataFrame, stop_words: DataFrame, max_words: int = MAX_PA
     return docs.select("doc_id", clean_text("text", patterns).alias("clean_text"))
 
 
-def document_term_matrix(docs: DataFrame, stop_words: DataFrame, min_chars: int = 3) -> DataFrame:
+def document_term_matrix(docs: DataFrame, stop_words: DataFrame, min_chars: int = 3, totals: bool = False) -> DataFrame:
     """``(doc_id, term, n)``: white-space pieces of the cleaned text of ``min_chars`` or more.
 
     ``docs`` has a row for each document. Terms are counted row by row, so a task's memory
-    does not grow with its documents.
+    does not grow with its documents. ``totals`` adds the document's number of terms, ``doc_total``.
     """
     terms = F.filter(tx.white_space_tokens("clean_text"), lambda t: F.length(t) >= min_chars)
     bags = tx.with_word_counts(clean_corpus(docs, stop_words).select("doc_id", terms.alias("terms")), "terms", "bag", "term")
-    return bags.select("doc_id", F.inline_outer("bag")).where(F.col("term").isNotNull())
+    total = [F.aggregate("bag", F.lit(0).cast("bigint"), lambda n, b: n + b["n"]).alias("doc_total")] if totals else []
+    return bags.select("doc_id", F.inline_outer("bag"), *total).where(F.col("term").isNotNull())
 
 
 def dtm_tf_idf(counts: DataFrame, n_docs: int | Column) -> DataFrame:

@@ -5,8 +5,8 @@ window by term would send every occurrence of the commonest word to one task.
 The join of counts to document frequencies is keyed by term, so its hottest key
 is the commonest word: adaptive execution splits that skewed partition (the
 document-frequency side has one row per term) instead of leaving it to one task.
-The document total is a window by document, which stays inside the document's
-partition.
+Each task of the join holds only its terms' frequencies and never sorts the counts.
+Counts that bring each document's total need no window by document.
 """
 
 from __future__ import annotations
@@ -30,18 +30,19 @@ def tf_idf(counts: DataFrame, n_docs: int | Column, doc_col: str = "doc_id",
     where ``df`` is the number of documents containing the term. ``n_docs`` is a
     number or a one-value column such as a scalar subquery. When ``counts`` holds only
     part of the documents, ``frequencies`` gives ``(term, _df)`` of the whole corpus.
+    A column ``doc_total`` of ``counts`` is taken as the document's total.
     """
     df_terms = frequencies if frequencies is not None else counts.groupBy(term_col).agg(F.count(F.lit(1)).alias("_df"))
-    doc_total = F.sum(count_col).over(Window.partitionBy(doc_col))
+    doc_total = F.col("doc_total") if "doc_total" in counts.columns else F.sum(count_col).over(Window.partitionBy(doc_col))
     n = n_docs if isinstance(n_docs, Column) else F.lit(n_docs)
     idf = F.log(n.cast("double") / F.col("_df"))
     if log_base != math.e:
         idf = idf / F.lit(math.log(log_base))
     return (counts.withColumn("tf", F.col(count_col) / doc_total)
-            .join(df_terms, term_col)
+            .join(df_terms.hint("shuffle_hash"), term_col)
             .withColumn("idf", idf)
             .withColumn("tf_idf", F.col("tf") * F.col("idf"))
-            .drop("_df"))
+            .drop("_df", "doc_total"))
 
 
 def keyword_scores(bag: DataFrame) -> DataFrame:

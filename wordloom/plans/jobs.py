@@ -24,6 +24,8 @@ from wordloom.plans import analysis_queries as aq
 from wordloom.plans import model_queries as mq
 from wordloom.plans import text_queries as tq
 from wordloom.plans.corpus import docs, table
+from wordloom.operators.frequency import bag_of_words
+from wordloom.operators.tokens import word_arrays
 from wordloom.operators.weighting import keyword_scores
 from wordloom.plans.output import write_table
 from wordloom.sources.csv_corpus import read_corpus_csv as read_csv
@@ -38,12 +40,13 @@ def _out(spark: SparkSession, job: str, out_dir: str | None) -> str:
 def keyword_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score every word of every post by TF-IDF and write the keyword table.
 
-    The bag of words is written first: the scores read it three times (per-post
-    totals, document frequencies, the post count), and reading the stored table
-    is cheaper than tokenising the corpus three times.
+    The bag of words is written first, with each post's number of words: the scores
+    read it three times (the counts, document frequencies, the post count), and reading
+    the stored table is cheaper than tokenising the corpus three times.
     """
     out = _out(spark, "keyword_job", out_dir)
-    bag = write_table(tq.bag_of_words(spark, tables_dir), f"{out}/bag_of_words")
+    words = word_arrays(docs(spark, tables_dir)).withColumn("doc_total", F.size("words").cast("bigint"))
+    bag = write_table(bag_of_words(words, "doc_total"), f"{out}/bag_of_words")
     return write_table(keyword_scores(bag), f"{out}/keywords")
 
 
