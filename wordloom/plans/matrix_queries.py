@@ -10,10 +10,10 @@ from wordloom.plans.corpus import docs, table
 from wordloom.plans.output import stored
 
 
-def _dtm(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Column]:
+def _dtm(spark: SparkSession, tables_dir: str, totals: bool = False) -> tuple[DataFrame, Column]:
     """Counts of the post matrix and its number of rows (every post, with or without terms)."""
     d = docs(spark, tables_dir)
-    counts = stored(mx.document_term_matrix(d, table(spark, tables_dir, "stop_words")))
+    counts = stored(mx.document_term_matrix(d, table(spark, tables_dir, "stop_words"), totals=totals))
     return counts, d.select(F.count(F.lit(1))).scalar()
 
 
@@ -26,13 +26,13 @@ def document_term_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dtm_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
-    counts, n_docs = _dtm(spark, tables_dir)
+    counts, n_docs = _dtm(spark, tables_dir, totals=True)
     return mx.dtm_tf_idf(counts, n_docs)
 
 
 def dtm_top_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Each post's ``k`` heaviest terms by the log2 TF-IDF of the matrix, ties kept."""
-    counts, n_docs = _dtm(spark, tables_dir)
+    counts, n_docs = _dtm(spark, tables_dir, totals=True)
     return mx.top_terms_per_doc(mx.dtm_tf_idf(counts, n_docs), k)
 
 
