@@ -81,11 +81,11 @@ def dtm_tf_idf(counts: DataFrame, n_docs: int | Column) -> DataFrame:
 def top_terms_per_doc(weights: DataFrame, k: int = 10, value_col: str = "tf_idf") -> DataFrame:
     """``(doc_id, term, <value_col>, rank)``: each document's ``k`` heaviest terms, ties kept.
 
-    The ranking window is per document, and a partial group limit keeps at most
-    the top ``k`` (with ties) per task before the exchange.
+    The ranking window is per document. The weights are dealt out by document first, so
+    no task sorts the many rows of a common term.
     """
     w = Window.partitionBy("doc_id").orderBy(F.col(value_col).desc())
-    return (weights.withColumn("rank", F.rank().over(w).cast("int"))
+    return (weights.repartition("doc_id").withColumn("rank", F.rank().over(w).cast("int"))
             .where(F.col("rank") <= k)
             .select("doc_id", "term", value_col, "rank"))
 
