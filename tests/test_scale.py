@@ -53,3 +53,12 @@ def test_scores_do_not_sort_the_counts(spark):
     stop_words = table(spark, tables_dir("sf0.001"), "stop_words")
     counts = matrix.document_term_matrix(d, stop_words, totals=True)
     assert rows(matrix.dtm_tf_idf(counts, 900)) == rows(matrix.dtm_tf_idf(counts.drop("doc_total"), 900))
+
+
+def test_phrases_are_found_within_each_row(spark, monkeypatch):
+    d = spark.createDataFrame([(1, "Erin read the Apache License, Apache"), (2, None), (3, ""), (4, "the New York Times of New York")], "doc_id long, text string")
+    phrases = spark.createDataFrame([("Erin", "PER"), ("Apache License", "MISC"), ("New York", "LOC"), ("New York Times", "ORG")], "phrase string, entity string")
+    found = entities.tagged_documents(d, phrases)
+    assert "Exchange" not in plan(found) and "Generate" not in plan(found)
+    monkeypatch.setattr(entities, "MAX_INLINE_FIRST_WORDS", 2)
+    assert rows(entities.tagged_documents(d, phrases)) == rows(found)

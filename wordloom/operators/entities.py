@@ -1,9 +1,10 @@
 """Entities: gazetteer mentions, name replacement, name review and phrase tagging.
 
 Gazetteers and name lists are lexicons and are broadcast after a size check.
-Phrase tagging joins each word with the phrases that it begins, then compares the
-rest of those phrases and picks the leftmost-longest spans inside each document,
-which is one bounded group (a single post).
+Phrase tagging finds the phrases that each word begins, then compares the rest of
+those phrases and picks the leftmost-longest spans. A phrase list of bounded size is
+written into the plan, so all of this happens inside each document's row; a longer
+list is joined to the words.
 
 Dictionary name replacement is no privacy guarantee: ordinary words that are
 names are replaced too, and unlisted names stay.
@@ -11,15 +12,19 @@ names are replaced too, and unlisted names stay.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions import text as tx
 from wordloom.operators.tokens import ordered_words, remove_stop_words, tokenize
 from wordloom.sources.lexicons import bounded_broadcast, name_lexicon
 
+# Most first words of phrases that are written into a plan; longer lists are joined.
+MAX_INLINE_FIRST_WORDS = 1_000
+
 
 def gazetteer_mentions(docs: DataFrame, countries: DataFrame) -> DataFrame:
     """Per gazetteer row: non-overlapping occurrences of its lower-case name in the posts.
@@ -77,6 +82,23 @@ def phrases_by_first_word(entity_phrases: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list("p"), asc=False).alias("phrases")))
 
 
+def _phrase_starts(docs: DataFrame, by_first_word: DataFrame) -> tuple[DataFrame, Column]:
+    """``(doc_id, _t)``, and those words of ``_t`` that begin phrases, as ``(pos, phrases)``."""
+    listed = by_first_word.limit(MAX_INLINE_FIRST_WORDS + 1).collect()
+    if len(listed) <= MAX_INLINE_FIRST_WORDS:
+        kind = by_first_word.schema["phrases"].dataType.simpleString()
+        phrases = F.from_json(F.lit(json.dumps({r["term"]: [p.asDict() for p in r["phrases"]] for r in listed})), f"map<string,{kind}>")
+        words = F.coalesce(tx.cased_words("text"), F.array().cast("array<string>"))
+        arrays = docs.select("doc_id", F.transform(words, lambda w, i: F.struct(i.alias("pos"), w.alias("term"))).alias("_t"))
+        first = F.filter("_t", lambda t: t["term"].isin([r["term"] for r in listed]))
+        return arrays, F.transform(first, lambda t: F.struct(t["pos"].alias("pos"), F.try_element_at(phrases, t["term"]).alias("phrases")))
+    words = docs.select("doc_id", F.posexplode_outer(tx.cased_words("text")).alias("pos", "term"))
+    token = F.when(F.col("pos").isNotNull(), F.struct("pos", "term", "phrases"))
+    arrays = (words.join(bounded_broadcast(by_first_word), "term", "left")
+              .groupBy("doc_id").agg(F.array_sort(F.collect_list(token)).alias("_t")))
+    return arrays, F.filter("_t", lambda t: t["phrases"].isNotNull())
+
+
 def phrase_spans(docs: DataFrame, entity_phrases: DataFrame) -> DataFrame:
     """``(doc_id, _t, _spans)``: every document's case-kept words, and the phrases found in them.
 
@@ -85,18 +107,14 @@ def phrase_spans(docs: DataFrame, entity_phrases: DataFrame) -> DataFrame:
     and number of words (``pos``, ``n``) and its ``entity``. The last span of a document
     is empty and stands behind its words.
     """
-    words = docs.select("doc_id", F.posexplode_outer(tx.cased_words("text")).alias("pos", "term"))
-    token = F.when(F.col("pos").isNotNull(), F.struct("pos", "term", "phrases"))
     # ``_t`` stays a column beside each expression that looks into it, so Spark builds it once per document.
-    arrays = (words.join(bounded_broadcast(phrases_by_first_word(entity_phrases)), "term", "left")
-              .groupBy("doc_id").agg(F.array_sort(F.collect_list(token)).alias("_t")))
+    arrays, starts = _phrase_starts(docs, phrases_by_first_word(entity_phrases))
 
     def longest_match(start):
         here = F.filter(start["phrases"], lambda p: F.transform(
             F.slice("_t", start["pos"] + 1, p["n"]), lambda t: t["term"]) == p["words"])
         return F.struct(start["pos"].alias("pos"), F.get(here, F.lit(0)).alias("p"))
 
-    starts = F.filter("_t", lambda t: t["phrases"].isNotNull())
     matches = F.filter(F.transform(starts, longest_match), lambda m: m["p"].isNotNull())
     nothing = F.struct(F.lit(0).alias("end"),
                        F.array().cast("array<struct<after:int,pos:int,n:int,entity:string>>").alias("spans"))
