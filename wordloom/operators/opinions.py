@@ -73,17 +73,18 @@ def entity_sentiment(docs: DataFrame, entity_phrases: DataFrame, sentiment_words
     where no sentence holds a polarity word.
     """
     sentences = segment_sentences(docs).select(F.struct("doc_id", "sentence_id").alias("doc_id"), F.col("sentence").alias("text"))
-    found = phrase_spans(sentences, entity_phrases).where(F.size("_spans") > 1)
+    found = phrase_spans(sentences, entity_phrases)
     phrases = F.array_distinct(F.transform(F.filter("_spans", lambda s: s["n"] > 0), lambda s: F.struct(
         F.array_join(F.transform(F.slice("_t", s["pos"] + 1, s["n"]), lambda t: t["term"]), " ").alias("phrase"), s["entity"].alias("entity"))))
     free = F.flatten(F.transform("_spans", lambda s: F.transform(
         F.slice("_t", s["after"] + 1, s["pos"] - s["after"]), lambda t: F.lower(t["term"]))))
-    # The phrases travel on one row of their own, not on every word's.
+    # The phrases travel on one row of their own, not on every word's. Sentences without any give no
+    # rows; a filter on the spans would find them all a second time.
     no_word, no_phrases = F.lit(None).cast("string"), F.lit(None).cast("array<struct<phrase:string,entity:string>>")
     parts = F.concat(F.array(F.struct(no_word.alias("word"), phrases.alias("phrases"))),
                      F.transform(free, lambda w: F.struct(w.alias("word"), no_phrases.alias("phrases"))))
     flags = bounded_broadcast(polarity_flags(sentiment_words))
-    judged = (found.select("doc_id", F.inline(parts)).join(flags, "word", "left").groupBy("doc_id")
+    judged = (found.select("doc_id", F.inline_outer(F.when(F.size("_spans") > 1, parts))).where("word IS NOT NULL OR phrases IS NOT NULL").join(flags, "word", "left").groupBy("doc_id")
               .agg(F.first("phrases", ignorenulls=True).alias("phrases"),
                    *[F.count_if(F.coalesce(f"is_{c}", F.lit(False))).alias(c) for c in ("positive", "negative")]))
     totals = (judged.select(F.inline("phrases"), "positive", "negative").groupBy("phrase", "entity")
