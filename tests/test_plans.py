@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from tests.conftest import tables_dir
+from wordloom.operators import entities
 from wordloom.plans import text_queries as tq
+from wordloom.plans.corpus import docs, table
 
 
 def plan(df) -> str:
@@ -40,3 +42,9 @@ def test_posts_are_deduplicated_with_one_exchange_and_a_partial_limit(spark):
     text = plan(tq.tokenize_words(spark, tables_dir("sf0.001")))
     assert text.count("Exchange hashpartitioning(post_id") == 1
     assert "WindowGroupLimit" in text
+
+
+def test_entity_tokens_are_found_once_per_post(spark):
+    d = tables_dir("sf0.001")
+    text = plan(entities.tag_entities(docs(spark, d), table(spark, d, "entity_phrases")))
+    assert text.count("aggregate(") == 1

@@ -149,7 +149,8 @@ def tagged_documents(docs: DataFrame, entity_phrases: DataFrame) -> DataFrame:
 
 def tag_entities(docs: DataFrame, entity_phrases: DataFrame) -> DataFrame:
     """``(doc_id, pos, term, entity)`` for every token of ``tagged_documents``."""
-    return tagged_documents(docs, entity_phrases).select("doc_id", F.inline("tokens"))
+    # A plain inline makes Spark find all tokens a second time, to leave out documents without any.
+    return tagged_documents(docs, entity_phrases).select("doc_id", F.inline_outer("tokens")).where(F.col("pos").isNotNull())
 
 
 def summarize_entities(tagged: DataFrame) -> DataFrame:
